@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.plans import analytics, reports
-from tallyard.sources.tables import read_star
+from pyspark.sql import functions as F
+
+from tallyard.plans import analytics, checks, profiling, reports, validation
+from tallyard.session import work_dir
+from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table
 
 
 # --- star reports -------------------------------------------------------------
@@ -96,3 +99,111 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_top_products(read_star(spark, data_dir))
+
+
+# --- profiling ----------------------------------------------------------------
+
+def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lengths of product descriptions: the ten greatest and how many values have each."""
+    return profiling.length_histogram(read_feed(spark, data_dir), "product_description")
+
+
+def longest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten longest distinct product descriptions."""
+    return profiling.longest_values(read_feed(spark, data_dir), "product_description")
+
+
+def shortest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten shortest distinct store states."""
+    return profiling.shortest_values(read_feed(spark, data_dir), "store_state")
+
+
+def distinct_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (supplier name, store name) pairs, to size the supplier-store bridge."""
+    return profiling.distinct_key_count(read_feed(spark, data_dir),
+                                        ["supplier_name", "store_name"])
+
+
+def attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store names seen with more than one value of a store attribute."""
+    return profiling.attribute_variants(read_feed(spark, data_dir), "store_name", {
+        "store_location": "location_variants", "store_city": "city_variants",
+        "store_state": "state_variants", "store_country": "country_variants",
+        "store_phone": "phone_variants", "store_email": "email_variants"})
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the landed feed and the six star tables."""
+    names = ["pet_feed"] + STAR_TABLES
+    return profiling.table_row_counts({n: read_table(spark, data_dir, n) for n in names})
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty rows of the sales fact."""
+    return profiling.preview(read_table(spark, data_dir, "fact_sales"), 20)
+
+
+# --- checks -------------------------------------------------------------------
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.star_primary_key_violations(read_star(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.foreign_key_violations(read_star(spark, data_dir))
+
+
+def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.fact_fanout_audit(read_star(spark, data_dir))
+
+
+def fact_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.fact_repeated_sales(read_table(spark, data_dir, "fact_sales"))
+
+
+def supplier_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.supplier_name_collisions(read_table(spark, data_dir, "dim_supplier"))
+
+
+def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.feed_duplicate_lines(read_feed(spark, data_dir))
+
+
+def shared_store_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.shared_store_phones(read_feed(spark, data_dir))
+
+
+def date_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.date_spelling_conflicts(read_feed(spark, data_dir))
+
+
+def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.customer_attribute_conflicts(read_feed(spark, data_dir))
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.country_name_variants(read_feed(spark, data_dir))
+
+
+def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.late_rows_by_file(read_feed(spark, data_dir))
+
+
+# --- validation ---------------------------------------------------------------
+
+def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale-column values of the feed that fail their declared types."""
+    return validation.type_failures(read_feed(spark, data_dir))
+
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the feed into accepted and quarantined lines; return the broken rules.
+
+    The accepted lines and the quarantine (with reasons) are written to a
+    fresh work folder; the result lists every (line, broken rule) found in
+    the written quarantine.
+    """
+    out = work_dir(spark, "feed-validation")
+    validation.validate_feed(read_feed(spark, data_dir), f"{out}/accepted",
+                             f"{out}/quarantine").collect()
+    return validation.rule_breaks(spark.read.parquet(f"{out}/quarantine").drop("reasons"))

@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (end of input): Java's $ would also accept a trailing line break.
 # A month/day/year date with one or two digit month and day and a four-digit year.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # An optional sign followed by digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number with at most two places after the point.
-MONEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+MONEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +31,7 @@ def _col(c: Column | str) -> Column:
 def mdy_date(c: Column | str) -> Column:
     """Month/day/year text (padded or not) as a date; anything else is null."""
     c = _col(c)
-    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
 
 
 def is_int_text(c: Column | str) -> Column:
