@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tallyard.plans import analytics, checks, profiling, reports, validation
+from tallyard.functions.parse import cut, to_int
+from tallyard.operators.keys import dense_number, first_per_key, insert_ignore
+from tallyard.plans import analytics, checks, incremental, profiling, reports, validation
+from tallyard.plans import star as star_plan
+from tallyard.plans import warehouse as wh
+from tallyard.sources.feed import type_feed
 from tallyard.session import work_dir
 from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table
 
@@ -207,3 +212,151 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     validation.validate_feed(read_feed(spark, data_dir), f"{out}/accepted",
                              f"{out}/quarantine").collect()
     return validation.rule_breaks(spark.read.parquet(f"{out}/quarantine").drop("reasons"))
+
+
+# --- the star, built from the feed --------------------------------------------
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{work_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def star_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension of the typed feed, written and read back."""
+    typed = type_feed(read_feed(spark, data_dir))
+    return _written(spark, star_plan.dim_customer(typed), "dim_customer")
+
+
+def star_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension of the typed feed, written and read back."""
+    typed = type_feed(read_feed(spark, data_dir))
+    return _written(spark, star_plan.dim_product(typed), "dim_product")
+
+
+def star_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store dimension with ids in (name, city) order, written and read back."""
+    return _written(spark, star_plan.dim_store(read_feed(spark, data_dir)), "dim_store")
+
+
+def star_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension over the feed's sale-date spellings, written and read back."""
+    return _written(spark, star_plan.dim_date(read_feed(spark, data_dir)), "dim_date")
+
+
+def star_dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier dimension with ids in name order, written and read back."""
+    return _written(spark, star_plan.dim_supplier(read_feed(spark, data_dir)), "dim_supplier")
+
+
+def star_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact, looked up in freshly written store, supplier and date dimensions."""
+    out = work_dir(spark, "star")
+    star_plan.build_star(type_feed(read_feed(spark, data_dir)), out).collect()
+    return spark.read.parquet(f"{out}/fact_sales")
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole star from the typed feed; row counts of the written tables."""
+    out = work_dir(spark, "star")
+    return star_plan.build_star(type_feed(read_feed(spark, data_dir)), out)
+
+
+def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, as a new delivery, into the stored star; rows before and after."""
+    out = work_dir(spark, "star-merge")
+    typed = type_feed(read_feed(spark, data_dir))
+    return incremental.merge_delivery(read_star(spark, data_dir), typed, out)
+
+
+# --- the normalized warehouse -------------------------------------------------
+
+def wh_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.wh_customer(read_feed(spark, data_dir))
+
+
+def wh_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.wh_seller(read_feed(spark, data_dir))
+
+
+def wh_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.wh_product(read_feed(spark, data_dir))
+
+
+def wh_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.wh_sale(read_feed(spark, data_dir))
+
+
+def wh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.wh_store(read_feed(spark, data_dir))
+
+
+def wh_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.wh_supplier(read_feed(spark, data_dir))
+
+
+def wh_seller_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    return wh.wh_seller_store(feed, wh.wh_store(feed))
+
+
+def wh_supplier_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    return wh.wh_supplier_store(feed, wh.wh_supplier(feed), wh.wh_store(feed))
+
+
+def wh_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    return wh.wh_sales_detail(wh.wh_sale(feed), wh.wh_customer(feed), wh.wh_product(feed))
+
+
+def wh_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    return wh.wh_category_revenue(wh.sale_lines(feed), wh.wh_product(feed))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the eight warehouse tables; row counts of the published tables."""
+    return wh.build_warehouse(read_feed(spark, data_dir), work_dir(spark, "warehouse"))
+
+
+def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every feed file in name order to fresh entity tables; the customer table."""
+    state = work_dir(spark, "incremental")
+    incremental.load_files_incrementally(read_feed(spark, data_dir), state)
+    return spark.read.parquet(f"{state}/customer").select(
+        "customer_id", "first_file", "customer_first_name", "customer_last_name",
+        "customer_age", "customer_email", "customer_country", "customer_postal_code",
+        "customer_pet_type", "customer_pet_name", "customer_pet_breed", "pet_category")
+
+
+# --- keys ---------------------------------------------------------------------
+
+def one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivered feed line of every customer id text."""
+    feed = read_feed(spark, data_dir).where(F.col("sale_customer_id").isNotNull())
+    return first_per_key(feed, ["sale_customer_id"], wh.delivery_order(),
+                         ["src_file", "id", "customer_country"])
+
+
+def insert_ignore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of the last feed file added to a table built from the earlier files."""
+    feed = read_feed(spark, data_dir)
+    last = feed.agg(F.max("src_file")).first()[0]
+    cols = ["customer_id", "customer_first_name", "customer_last_name", "customer_country"]
+    target = wh.wh_customer(feed.where(F.col("src_file") != F.lit(last))).select(*cols)
+    incoming = feed.where(F.col("src_file") == F.lit(last)).select(
+        to_int("sale_customer_id").alias("customer_id"),
+        cut("customer_first_name", 50).alias("customer_first_name"),
+        cut("customer_last_name", 50).alias("customer_last_name"),
+        cut("customer_country", 100).alias("customer_country"),
+        "src_file", "id")
+    return insert_ignore(target, incoming, ["customer_id"], wh.delivery_order())
+
+
+def surrogate_key_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row numbered 1..n in a total order, at any size."""
+    fact = read_table(spark, data_dir, "fact_sales")
+    order = ["date_id", "transaction_id", "customer_id", "product_id", "store_id",
+             "supplier_id", "revenue", "quantity", "review_rating"]
+    return dense_number(fact.select(*order), order, "seq")
