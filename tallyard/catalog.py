@@ -19,6 +19,9 @@ from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
 from tallyard.sources.feed import type_feed
 from tallyard.session import work_dir
+from tallyard.sinks import payloads
+from tallyard.sinks.publish import publish_reports as publish_all
+from tallyard.sinks.stores import Store, file_stores
 from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table
 
 
@@ -360,3 +363,81 @@ def surrogate_key_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["date_id", "transaction_id", "customer_id", "product_id", "store_id",
              "supplier_id", "revenue", "quantity", "review_rating"]
     return dense_number(fact.select(*order), order, "seq")
+
+
+# --- publishing ---------------------------------------------------------------
+
+def _stores(spark: SparkSession) -> dict[str, Store]:
+    return file_stores(work_dir(spark, "stores"))
+
+
+def columnar_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every report to the columnar store; read back report_top_products."""
+    store = _stores(spark)["columnar"]
+    star = read_star(spark, data_dir)
+    for spec in reports.REPORTS.values():
+        store.replace(spec.build(star), f"report_{spec.name}")
+    return store.read(spark, "report_top_products")
+
+
+def wide_column_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trends as a wide-column table keyed by (year, month), written and read back."""
+    store = _stores(spark)["wide_column"]
+    rows = payloads.wide_column_rows(reports.monthly_trends(read_star(spark, data_dir)),
+                                     ["year", "month"])
+    store.replace(rows, "report_monthly_trends", ["year", "month"])
+    return store.read(spark, "report_monthly_trends")
+
+
+def document_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top customers as documents with deterministic ids, written and read back."""
+    store = _stores(spark)["document"]
+    docs = payloads.documents(reports.top_customers(read_star(spark, data_dir)),
+                              ["customer_id", "customer_name", "customer_country"])
+    store.replace(docs, "report_top_customers", ["doc_id"])
+    return store.read(spark, "report_top_customers")
+
+
+def graph_node_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores by location as StoreLocation nodes merged on country, written and read back.
+
+    Rows without a country cannot be merged on it and are not sent.
+    """
+    store = _stores(spark)["graph"]
+    spec = reports.REPORTS["stores_by_location"]
+    report = payloads.drop_null_keys(reports.stores_by_location(read_star(spark, data_dir)),
+                                     ["store_country"])
+    nodes = payloads.graph_nodes(report, spec.label, spec.merge_key, spec.renames)
+    store.replace(nodes, spec.label, ["key"])
+    return store.read(spark, spec.label)
+
+
+def key_value_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue as one JSON array under report:yearly_revenue, written and read back."""
+    store = _stores(spark)["key_value"]
+    entry = payloads.key_value_entry(reports.yearly_revenue(read_star(spark, data_dir)),
+                                     "report:yearly_revenue")
+    store.replace(entry, "report:yearly_revenue", ["key"])
+    return store.read(spark, "report:yearly_revenue")
+
+
+def sink_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating bucket report with the narrow types of documents, nodes and values."""
+    report = reports.rating_sales_buckets(read_star(spark, data_dir))
+    return payloads.sink_type_profile(report, "narrow").orderBy("rating_group")
+
+
+def _publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_all(read_star(spark, data_dir), _stores(spark), null_keys="drop")
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fourteen reports to five stores; what each target holds afterwards."""
+    return _publish(spark, data_dir).select("report", "sink", "target", "rows")
+
+
+def publish_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published target with the rows sent and whether the read-back count is right."""
+    m = _publish(spark, data_dir)
+    return m.select("report", "sink", "target", "rows_sent",
+                    (F.col("rows") == F.col("expected")).alias("ok"))
