@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.parse import cut, to_int
 from tallyard.operators.keys import dense_number, first_per_key, insert_ignore
-from tallyard.plans import analytics, checks, incremental, profiling, reports, validation
+from tallyard.plans import (
+    analytics,
+    checks,
+    identity,
+    incremental,
+    profiling,
+    reports,
+    segments,
+    validation,
+)
 from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
 from tallyard.sources.feed import type_feed
 from tallyard.session import work_dir
-from tallyard.sinks import payloads
+from tallyard.sinks import ddl, payloads
 from tallyard.sinks.publish import publish_reports as publish_all
 from tallyard.sinks.stores import Store, file_stores
 from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table
@@ -441,3 +450,30 @@ def publish_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _publish(spark, data_dir)
     return m.select("report", "sink", "target", "rows_sent",
                     (F.col("rows") == F.col("expected")).alias("ok"))
+
+
+# --- grouping and segments ----------------------------------------------------
+
+def store_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store records grouped by shared phone, email or address."""
+    return identity.store_phone_groups(read_feed(spark, data_dir))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids grouped by shared email address."""
+    return identity.customer_identity_groups(read_feed(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spending."""
+    return segments.customer_segments(read_star(spark, data_dir))
+
+
+def typed_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recreate every store's report tables and the warehouse tables with declared types."""
+    base = work_dir(spark, "stores")
+    stores = file_stores(base)
+    stores["relational"] = Store(kind="relational", base=f"{base}/relational")
+    schemas = wh.warehouse_schemas(read_feed(spark, data_dir))
+    declared = {name: (schemas[name], wh.PRIMARY_KEYS[name]) for name in wh.LOAD_ORDER}
+    return ddl.recreate_targets(read_star(spark, data_dir), stores, declared)

@@ -43,9 +43,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .where(F.col("src") != F.col("dst"))
             .distinct())
     both = both.checkpoint(eager=True)
-    labels = (nodes.select(F.col("node"), F.col("node").alias("label"))
-              .unionByName(both.select(F.col("src").alias("node"), F.col("dst").alias("label")))
-              .groupBy("node").agg(F.min("label").alias("label"))
+    nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
+    labels = (nodes.select("node").distinct().join(nearest, "node", "left")
+              .select("node", F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node")))
+                      .alias("label"))
               .checkpoint(eager=True))
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src") \

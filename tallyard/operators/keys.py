@@ -47,8 +47,8 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str = "seq"
     """Number rows 1..n without gaps in ascending ``order`` (nulls first).
 
     Rows equal in the whole order take consecutive numbers in an arbitrary
-    but fixed order.  The numbering is materialized in the session's
-    checkpoint folder, so it does not change when the result is recomputed.
+    but fixed order.  The numbered rows are materialized in the session's
+    checkpoint folder, so they do not change when the result is reused.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -68,7 +68,10 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str = "seq"
                            .alias("_offset"))
     # One row per partition: the broadcast side is bounded by the partition count.
     numbered = placed.join(F.broadcast(offsets), "_part")
-    return numbered.select((F.col("_offset") + F.col("_pos") + F.lit(1)).alias(name), *df.columns)
+    result = numbered.select((F.col("_offset") + F.col("_pos") + F.lit(1)).alias(name),
+                             *df.columns)
+    # The numbers are stored, so every later use of the result sees the same ones.
+    return result.checkpoint(eager=True)
 
 
 def insert_ignore(target: DataFrame, incoming: DataFrame, keys: Sequence[str],

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyard.functions.parse import cut, mdy_date, to_decimal, to_int, to_long
 from tallyard.operators.keys import dense_number, first_per_key
@@ -257,6 +258,29 @@ def warehouse_tables(feed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def warehouse_schemas(feed: DataFrame) -> dict[str, T.StructType]:
+    """The declared schema of every warehouse table, without computing any table."""
+    def numbered(key: str, df: DataFrame, cols: list[str]) -> T.StructType:
+        return T.StructType([T.StructField(key, T.LongType(), False)]
+                            + [df.schema[c] for c in cols])
+
+    sale = sale_lines(feed)
+    stores = feed.select(*[cut(c, n).alias(c) for c, n in STORE_WIDTHS])
+    suppliers = feed.select(*[cut(c, n).alias(c) for c, n in SUPPLIER_WIDTHS])
+    return {
+        "customer": wh_customer(feed).schema, "seller": wh_seller(feed).schema,
+        "product": wh_product(feed).schema,
+        "store": numbered("store_id", stores, [c for c, _ in STORE_WIDTHS]),
+        "supplier": numbered("supplier_id", suppliers, [c for c, _ in SUPPLIER_WIDTHS]),
+        "sale": numbered("sale_id", sale, ["sale_date", "customer_id", "seller_id",
+                                           "product_id", "sale_quantity", "sale_total_price"]),
+        "seller_store": T.StructType([T.StructField("seller_id", T.IntegerType()),
+                                      T.StructField("store_id", T.LongType())]),
+        "supplier_store": T.StructType([T.StructField("supplier_id", T.LongType()),
+                                        T.StructField("store_id", T.LongType())]),
+    }
+
+
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key repeats or nulls and dangling foreign keys, one row per problem kind."""
     parts = []
