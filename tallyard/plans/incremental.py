@@ -9,6 +9,8 @@ and recording it is harmless.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -63,17 +65,21 @@ def load_files_incrementally(feed: DataFrame, state_dir: str,
     pending = sorted(r.src_file for r in files.collect())
     if max_files is not None:
         pending = pending[:max_files]
-    for name in pending:
-        batch = feed.where(F.col("src_file") == name)
-        for table, key, source, columns in ENTITIES:
-            path = f"{state_dir}/{table}"
-            fresh = _first_lines(batch, key, source, columns)
-            current = _read_or_none(spark, path)
-            if current is not None:
-                fresh = fresh.join(current.select(key), key, "left_anti")
-            fresh.write.mode("append").parquet(path)
-        spark.createDataFrame([(name,)], "src_file string") \
-            .write.mode("append").parquet(applied_path)
+    def insert(batch: DataFrame, table: str, key: str, source: str, columns) -> None:
+        path = f"{state_dir}/{table}"
+        fresh = _first_lines(batch, key, source, columns)
+        current = _read_or_none(spark, path)
+        if current is not None:
+            fresh = fresh.join(current.select(key), key, "left_anti")
+        fresh.write.mode("append").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        for name in pending:
+            batch = feed.where(F.col("src_file") == name)
+            # The three entity tables are independent: their inserts run side by side.
+            list(pool.map(lambda e: insert(batch, *e), ENTITIES))
+            spark.createDataFrame([(name,)], "src_file string") \
+                .write.mode("append").parquet(applied_path)
     return pending
 
 

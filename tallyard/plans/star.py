@@ -11,6 +11,8 @@ repeats the line once per match.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,12 +97,17 @@ def build_star(typed: DataFrame, out_dir: str) -> DataFrame:
     """
     spark: SparkSession = typed.sparkSession
     dims = {
-        "dim_customer": dim_customer(typed), "dim_product": dim_product(typed),
-        "dim_store": dim_store(typed), "dim_date": dim_date(typed),
-        "dim_supplier": dim_supplier(typed),
+        "dim_customer": dim_customer, "dim_product": dim_product, "dim_store": dim_store,
+        "dim_date": dim_date, "dim_supplier": dim_supplier,
     }
-    for name, df in dims.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    def write(item) -> None:
+        name, build = item
+        build(typed).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    # The five dimensions are independent and are built side by side.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        list(pool.map(write, dims.items()))
     written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in dims}
     fact = fact_sales(typed, written["dim_store"], written["dim_supplier"], written["dim_date"])
     fact.write.mode("overwrite").parquet(f"{out_dir}/fact_sales")

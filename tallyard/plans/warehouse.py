@@ -12,6 +12,8 @@ listed by ``conversion_failures``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -307,7 +309,7 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("n") > 0)
 
 
-def build_warehouse(feed: DataFrame, out_dir: str) -> DataFrame:
+def build_warehouse(feed: DataFrame, out_dir: str, parallelism: int = 8) -> DataFrame:
     """Rebuild all eight tables: stage, quarantine, check keys, then publish parents first.
 
     Tables are written to ``<out_dir>/_staging``, values that do not convert
@@ -315,18 +317,41 @@ def build_warehouse(feed: DataFrame, out_dir: str) -> DataFrame:
     key violations.  Only when none is found are the tables published to
     ``<out_dir>/<table>``, each replacing its previous contents.  Returns
     the row count of every published table.
+
+    Independent tables are built side by side; the bridges are built from
+    the staged store and supplier tables, so they carry the staged ids.
     """
     spark: SparkSession = feed.sparkSession
     stage = f"{out_dir}/_staging"
-    conversion_failures(feed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    for name, df in warehouse_tables(feed).items():
-        df.write.mode("overwrite").parquet(f"{stage}/{name}")
-    staged = {name: spark.read.parquet(f"{stage}/{name}") for name in LOAD_ORDER}
-    problems = key_violations(staged).collect()
+
+    def staged(name: str) -> DataFrame:
+        return spark.read.parquet(f"{stage}/{name}")
+
+    builders = {
+        "quarantine": lambda: conversion_failures(feed),
+        "customer": lambda: wh_customer(feed), "seller": lambda: wh_seller(feed),
+        "product": lambda: wh_product(feed), "store": lambda: wh_store(feed),
+        "supplier": lambda: wh_supplier(feed), "sale": lambda: wh_sale(feed),
+    }
+    bridges = {
+        "seller_store": lambda: wh_seller_store(feed, staged("store")),
+        "supplier_store": lambda: wh_supplier_store(feed, staged("supplier"), staged("store")),
+    }
+
+    def write(item) -> None:
+        name, build = item
+        path = f"{out_dir}/quarantine" if name == "quarantine" else f"{stage}/{name}"
+        build().write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write, builders.items()))
+        list(pool.map(write, bridges.items()))
+    tables = {name: staged(name) for name in LOAD_ORDER}
+    problems = key_violations(tables).collect()
     if problems:
         raise ValueError(f"warehouse key checks failed: {[tuple(p) for p in problems]}")
     for name in LOAD_ORDER:
-        staged[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
     counts = [spark.read.parquet(f"{out_dir}/{name}")
               .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for name in LOAD_ORDER]

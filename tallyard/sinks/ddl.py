@@ -9,6 +9,7 @@ load that follows starts from exactly the declared columns.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,18 +39,20 @@ def declared_columns(store_kind: str, target: str, schema: T.StructType,
 
 
 def recreate_targets(star: Star, stores: Mapping[str, Store],
-                     warehouse: Mapping[str, tuple[T.StructType, Sequence[str]]] | None = None
-                     ) -> DataFrame:
+                     warehouse: Mapping[str, tuple[T.StructType, Sequence[str]]] | None = None,
+                     parallelism: int = 8) -> DataFrame:
     """Recreate every report table of every store (and the warehouse tables, if given).
 
     Returns one row per declared column: store, table, column, type,
     nullability and its position in the primary key.
     """
     spark = star.fact.sparkSession
-    rows: list[tuple] = []
+    jobs: list[tuple[str, Store, str, T.StructType, Sequence[str]]] = []
     for spec in REPORTS.values():
         report = spec.build(star)
         for kind, store in stores.items():
+            if kind == "relational":
+                continue
             profiled = payloads.sink_type_profile(report, PROFILE[kind])
             key: Sequence[str] = spec.key if kind in ("wide_column", "document") else ()
             if kind == "graph":
@@ -57,13 +60,19 @@ def recreate_targets(star: Star, stores: Mapping[str, Store],
                 for old, new in spec.renames:
                     renamed = renamed.withColumnRenamed(old, new)
                 profiled, key = renamed, (spec.merge_key,)
-            target = target_name(spec, kind)
-            created = create_typed_table(spark, store, target, profiled.schema)
-            rows.extend(declared_columns(kind, target, created.schema, key))
+            jobs.append((kind, store, target_name(spec, kind), profiled.schema, key))
+    relational = stores.get("relational") or stores["columnar"]
     for name, (schema, key) in (warehouse or {}).items():
-        store = stores.get("relational") or stores["columnar"]
-        created = create_typed_table(spark, store, name, schema)
-        rows.extend(declared_columns("relational", name, created.schema, key))
+        jobs.append(("relational", relational, name, schema, key))
+
+    def create(job: tuple[str, Store, str, T.StructType, Sequence[str]]) -> list[tuple]:
+        kind, store, target, schema, key = job
+        created = create_typed_table(spark, store, target, schema)
+        return declared_columns(kind, target, created.schema, key)
+
+    # Targets are independent; Spark runs the small create jobs side by side.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for part in pool.map(create, jobs) for r in part]
     return spark.createDataFrame(
         rows, "store string, table_name string, column_name string, data_type string, "
               "nullable boolean, key_position int")
