@@ -8,6 +8,8 @@ write tables put them in a fresh folder under the session's work area (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -384,8 +386,11 @@ def columnar_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every report to the columnar store; read back report_top_products."""
     store = _stores(spark)["columnar"]
     star = read_star(spark, data_dir)
-    for spec in reports.REPORTS.values():
-        store.replace(spec.build(star), f"report_{spec.name}")
+    specs = list(reports.REPORTS.values())
+    # The fourteen tables are independent; Spark runs their writes side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda spec: store.replace(spec.build(star), f"report_{spec.name}"),
+                      specs))
     return store.read(spark, "report_top_products")
 
 
