@@ -39,84 +39,104 @@ from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_tabl
 # --- star reports -------------------------------------------------------------
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten products by units sold, with revenue."""
     return reports.top_products(read_star(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and distinct transactions per product category."""
     return reports.revenue_by_category(read_star(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten customers by money spent, with order count and mean order value."""
     return reports.top_customers(read_star(spark, data_dir))
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers, revenue and mean sale value per customer country."""
     return reports.customers_by_country(read_star(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count, revenue, mean revenue and units per calendar month."""
     return reports.monthly_trends(read_star(spark, data_dir))
 
 
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five stores by revenue."""
     return reports.top_stores(read_star(spark, data_dir))
 
 
 def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty best-selling products by units sold."""
     return reports.popular_products(read_star(spark, data_dir))
 
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty products with the highest mean review rating on their sales."""
     return reports.product_ratings(read_star(spark, data_dir))
 
 
 def lowest_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty products with the lowest mean review rating on their sales."""
     return reports.lowest_rated_products(read_star(spark, data_dir))
 
 
 def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count, revenue, mean order value and units per year."""
     return reports.yearly_revenue(read_star(spark, data_dir))
 
 
 def stores_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with sales, revenue and sales count per store country and city."""
     return reports.stores_by_location(read_star(spark, data_dir))
 
 
 def top_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty most-reviewed products with mean rating and revenue."""
     return reports.top_reviews(read_star(spark, data_dir))
 
 
 def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five suppliers by revenue, with distinct transactions and mean unit price."""
     return reports.top_suppliers(read_star(spark, data_dir))
 
 
 def suppliers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers with sales, revenue and mean unit price per supplier country."""
     return reports.suppliers_by_country(read_star(spark, data_dir))
 
 
 def rating_sales_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and units per review rating rounded to one decimal."""
     return reports.rating_sales_buckets(read_star(spark, data_dir))
 
 
 # --- analytics ----------------------------------------------------------------
 
 def rating_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of review rating and revenue, overall and per category."""
     return analytics.rating_revenue_correlation(read_star(spark, data_dir))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month, year and grand totals of sales in one result."""
     return analytics.revenue_rollup(read_star(spark, data_dir))
 
 
 def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per customer country (HyperLogLog++)."""
     return analytics.approx_customers_by_country(read_star(spark, data_dir))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th revenue percentile per category."""
     return analytics.approx_revenue_quantiles(read_star(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sales rows."""
     return analytics.approx_top_products(read_star(spark, data_dir))
 
 
@@ -165,46 +185,57 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- checks -------------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated keys in every star dimension."""
     return checks.star_primary_key_violations(read_star(spark, data_dir))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact references to dimension rows that do not exist."""
     return checks.foreign_key_violations(read_star(spark, data_dir))
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each dimension lookup of the fact drops or multiplies sales."""
     return checks.fact_fanout_audit(read_star(spark, data_dir))
 
 
 def fact_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows repeated with only the supplier or the date changed."""
     return checks.fact_repeated_sales(read_table(spark, data_dir, "fact_sales"))
 
 
 def supplier_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier names held by two or more suppliers."""
     return checks.supplier_name_collisions(read_table(spark, data_dir, "dim_supplier"))
 
 
 def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines delivered more than once, and whether the copies agree."""
     return checks.feed_duplicate_lines(read_feed(spark, data_dir))
 
 
 def shared_store_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers used by two or more distinct stores."""
     return checks.shared_store_phones(read_feed(spark, data_dir))
 
 
 def date_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days spelled in more than one way, and unreadable dates."""
     return checks.date_spelling_conflicts(read_feed(spark, data_dir))
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids whose name or country differs between feed lines."""
     return checks.customer_attribute_conflicts(read_feed(spark, data_dir))
 
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country spellings that differ only in case or surrounding spaces."""
     return checks.country_name_variants(read_feed(spark, data_dir))
 
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, watermark, late and undated lines."""
     return checks.late_rows_by_file(read_feed(spark, data_dir))
 
 
@@ -286,45 +317,55 @@ def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the normalized warehouse -------------------------------------------------
 
 def wh_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse customers: one typed row per numeric id, from its first line."""
     return wh.wh_customer(read_feed(spark, data_dir))
 
 
 def wh_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse sellers: one typed row per numeric id, from its first line."""
     return wh.wh_seller(read_feed(spark, data_dir))
 
 
 def wh_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse products: one typed row per numeric id, from its first line."""
     return wh.wh_product(read_feed(spark, data_dir))
 
 
 def wh_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse sales: every feed line, numbered in delivery order."""
     return wh.wh_sale(read_feed(spark, data_dir))
 
 
 def wh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse stores: distinct cut descriptions with generated ids."""
     return wh.wh_store(read_feed(spark, data_dir))
 
 
 def wh_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse suppliers: distinct cut descriptions with generated ids."""
     return wh.wh_supplier(read_feed(spark, data_dir))
 
 
 def wh_seller_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller-store links found through store phone numbers."""
     feed = read_feed(spark, data_dir)
     return wh.wh_seller_store(feed, wh.wh_store(feed))
 
 
 def wh_supplier_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier-store links from phone pairs seen on one feed line."""
     feed = read_feed(spark, data_dir)
     return wh.wh_supplier_store(feed, wh.wh_supplier(feed), wh.wh_store(feed))
 
 
 def wh_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten lowest-numbered sales with customer first name and product name."""
     feed = read_feed(spark, data_dir)
     return wh.wh_sales_detail(wh.wh_sale(feed), wh.wh_customer(feed), wh.wh_product(feed))
 
 
 def wh_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact warehouse sales revenue per product category."""
     feed = read_feed(spark, data_dir)
     return wh.wh_category_revenue(wh.sale_lines(feed), wh.wh_product(feed))
 

@@ -71,3 +71,9 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     t = {name: read_table(spark, data_dir, name) for name in STAR_TABLES}
     return Star(fact=t["fact_sales"], customer=t["dim_customer"], product=t["dim_product"],
                 store=t["dim_store"], date=t["dim_date"], supplier=t["dim_supplier"])
+
+
+def register_star_views(star: Star) -> None:
+    """Expose the six star tables to ad-hoc SQL under their own names."""
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(name)
