@@ -55,9 +55,12 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str = "seq"
     tie = "_tie"
     sort_cols = [_as_col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     sort_cols.append(F.col(tie).asc())
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
-              .repartitionByRange(max(1, n), *sort_cols)
+    tagged = df.withColumn(tie, F.monotonically_increasing_id())
+    # Without a fixed count, adaptive execution may merge neighbouring ranges of small
+    # data; merged ranges stay in order, which is all the numbering needs.
+    ranged = (tagged.repartitionByRange(num_partitions, *sort_cols) if num_partitions
+              else tagged.repartitionByRange(*sort_cols))
+    ranged = (ranged
               .sortWithinPartitions(*sort_cols)
               .checkpoint(eager=True))
     placed = (ranged.withColumn("_part", F.spark_partition_id())

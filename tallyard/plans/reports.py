@@ -71,17 +71,22 @@ def popular_products(star: Star, n: int = 20) -> DataFrame:
 def revenue_by_category(star: Star) -> DataFrame:
     """Revenue, units and distinct transactions per product category.
 
-    Sales are first summed per (product, transaction): transaction ids repeat
-    across loads, so this shrinks the fact before it meets the dimension,
-    and the distinct count needs nothing finer.
+    Sums come from per-product totals (one row per product reaches the
+    join).  The distinct transaction count needs each sale's category, so
+    the (product, transaction) pairs meet the dimension and are counted per
+    (category, transaction), combined map-side before the shuffle.  The two
+    small per-category results are then joined.
     """
-    per = (star.fact.where(F.col("product_id").isNotNull())
-           .groupBy("product_id", "transaction_id")
-           .agg(F.sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty")))
     dim = star.product.select("product_id", "product_category")
-    g = (per.join(dim, "product_id").groupBy("product_category")
-         .agg(F.sum("_rev").alias("total_revenue"), F.sum("_qty").alias("total_quantity"),
-              F.count_distinct("transaction_id").alias("sales_count")))
+    per = (star.fact.groupBy("product_id")
+           .agg(F.sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty")))
+    sums = (per.join(dim, "product_id").groupBy("product_category")
+            .agg(F.sum("_rev").alias("total_revenue"), F.sum("_qty").alias("total_quantity")))
+    sales = (star.fact.select("product_id", "transaction_id").join(dim, "product_id")
+             .groupBy("product_category")
+             .agg(F.count_distinct("transaction_id").alias("sales_count")))
+    g = sums.join(sales, sums["product_category"].eqNullSafe(sales["product_category"])) \
+        .select(sums["product_category"], "total_revenue", "total_quantity", "sales_count")
     return g.orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("product_category"))
 
 
