@@ -190,7 +190,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact references to dimension rows that do not exist."""
+    """Fact ids with no row in their dimension."""
     return checks.foreign_key_violations(read_star(spark, data_dir))
 
 

@@ -12,10 +12,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str | None:
+def statement(name: str) -> str | None:
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyard import catalog
-from tallyard.plans.reference_sql import reference_sql
+from tallyard.plans.statements import statement
 from tests.compare import assert_same_rows, duck_rows
 
 QUERIES = {
@@ -34,9 +34,9 @@ QUERIES = {
 
 @pytest.mark.parametrize("name", list(QUERIES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_build_matches_reference(spark, name, folder, sf0001, odd):
+def test_build_matches_statement(spark, name, folder, sf0001, odd):
     data_dir = sf0001 if folder == "sf0.001" else odd
     df = QUERIES[name](spark, data_dir)
-    cols, expected = duck_rows(data_dir, reference_sql(name))
+    cols, expected = duck_rows(data_dir, statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)

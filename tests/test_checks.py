@@ -3,7 +3,7 @@
 import pytest
 
 from tallyard import catalog
-from tallyard.plans.reference_sql import reference_sql
+from tallyard.plans.statements import statement
 from tests.compare import assert_same_rows, duck_rows
 
 QUERIES = [
@@ -18,10 +18,10 @@ QUERIES = [
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_check_matches_reference(spark, name, folder, sf001, odd):
+def test_check_matches_statement(spark, name, folder, sf001, odd):
     data_dir = sf001 if folder == "sf0.01" else odd
     df = getattr(catalog, name)(spark, data_dir)
-    cols, expected = duck_rows(data_dir, reference_sql(name))
+    cols, expected = duck_rows(data_dir, statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard import catalog
 from tallyard.operators.graph import connected_components
-from tallyard.plans.reference_sql import reference_sql
+from tallyard.plans.statements import statement
 from tests.compare import assert_same_rows, duck_rows
 
 
@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, duck_rows
 def test_groups_match_reachability(spark, name, folder, sf001, odd):
     data_dir = sf001 if folder == "sf0.01" else odd
     df = getattr(catalog, name)(spark, data_dir)
-    cols, expected = duck_rows(data_dir, reference_sql(name))
+    cols, expected = duck_rows(data_dir, statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 

@@ -48,6 +48,7 @@ def test_graph_nodes_keep_last_row_in_report_order(spark):
 
 
 def test_documents_have_key_ids_and_narrow_bodies(spark):
+    # A made-up customer row with a quote in the name and a null country.
     report = spark.createDataFrame([(7, 'Ann"A"', None, 1234567.89, 3)],
                                    "customer_id bigint, customer_name string, "
                                    "customer_country string, total_spent double, "
