@@ -361,7 +361,7 @@ def wh_supplier_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def wh_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest-numbered sales with customer first name and product name."""
     feed = read_feed(spark, data_dir)
-    return wh.wh_sales_detail(wh.wh_sale(feed), wh.wh_customer(feed), wh.wh_product(feed))
+    return wh.wh_sales_detail(feed, wh.wh_customer(feed), wh.wh_product(feed))
 
 
 def wh_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

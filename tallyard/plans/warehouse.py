@@ -168,14 +168,45 @@ def wh_supplier_store(feed: DataFrame, supplier: DataFrame, store: DataFrame) ->
             .select("supplier_id", "store_id").distinct())
 
 
-def wh_sales_detail(sale: DataFrame, customer: DataFrame, product: DataFrame,
+def wh_sales_detail(feed: DataFrame, customer: DataFrame, product: DataFrame,
                     n: int = 10) -> DataFrame:
-    """The ``n`` lowest-numbered sales that have both a customer and a product."""
-    j = (sale.select("sale_id", "customer_id", "product_id", "sale_total_price")
-         .join(customer.select("customer_id", "customer_first_name"), "customer_id")
-         .join(product.select("product_id", "product_name"), "product_id"))
-    return j.orderBy("sale_id").limit(n).select("sale_id", "customer_first_name",
-                                                "product_name", "sale_total_price")
+    """The ``n`` lowest-numbered sales that have both a customer and a product.
+
+    Numbering every sale would sort the whole feed to keep ``n`` rows.
+    Instead the first ``n`` qualifying lines in delivery order are taken
+    with a distributed top-k, and each one's sale number is found by counting
+    the lines delivered before it, in one scan with at most ``n`` counts.
+    Copies of a line take consecutive numbers, as in ``wh_sale``.
+    """
+    spark = feed.sparkSession
+    lines = sale_lines(feed)
+    joined = (lines.join(customer.select("customer_id", "customer_first_name"), "customer_id")
+              .join(product.select("product_id", "product_name"), "product_id"))
+    # At most n rows reach the driver: the feature is a ten-row sample.
+    first = (joined.orderBy(F.col("_o0").asc_nulls_first(), F.col("_o1").asc_nulls_first(),
+                            "customer_first_name", "product_name", "sale_total_price")
+             .limit(n).select("_o0", "_o1", "customer_first_name", "product_name",
+                              "sale_total_price").collect())
+    keys = sorted({(r["_o0"], r["_o1"]) for r in first},
+                  key=lambda k: (k[0] is not None, k[0] or "", k[1] is not None, k[1] or 0))
+
+    def before(key):
+        f, i = F.lit(key[0]), F.lit(key[1])
+        return (F.col("_o0") < f) | ((F.col("_o0") == f) & (F.col("_o1") < i))
+
+    counts = lines.agg(*[F.count(F.when(before(k), 1)).alias(f"_b{j}")
+                         for j, k in enumerate(keys)]).first() if keys else None
+    rows, taken = [], {}
+    for r in first:
+        key = (r["_o0"], r["_o1"])
+        j = keys.index(key)
+        taken[key] = taken.get(key, 0) + 1
+        rows.append((counts[f"_b{j}"] + taken[key], r["customer_first_name"],
+                     r["product_name"], r["sale_total_price"]))
+    schema = T.StructType([T.StructField("sale_id", T.LongType()),
+                           joined.schema["customer_first_name"],
+                           joined.schema["product_name"], joined.schema["sale_total_price"]])
+    return spark.createDataFrame(rows, schema).orderBy("sale_id")
 
 
 def wh_category_revenue(sales: DataFrame, product: DataFrame) -> DataFrame:
