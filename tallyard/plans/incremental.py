@@ -104,11 +104,9 @@ def merge_delivery(current: Star, typed: DataFrame, out_dir: str) -> DataFrame:
             eq = incoming[c].eqNullSafe(existing[c])
             cond = eq if cond is None else cond & eq
         unseen = incoming.join(existing, cond, "left_anti")
-        top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"),
-                           F.lit(1).alias("_k"))
-        numbered = dense_number(unseen, order, "_n").withColumn("_k", F.lit(1))
-        new_rows = (numbered.join(F.broadcast(top), "_k")
-                    .withColumn(id_col, F.col("_top") + F.col("_n"))
+        top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+        new_rows = (dense_number(unseen, order, "_n")
+                    .withColumn(id_col, top + F.col("_n"))
                     .select(*existing.columns))
         added[name] = new_rows
         merged[name] = existing.unionByName(new_rows)
@@ -153,11 +151,10 @@ def merge_delivery(current: Star, typed: DataFrame, out_dir: str) -> DataFrame:
     parts = []
     for name in ["dim_customer", "dim_product", "dim_store", "dim_date", "dim_supplier",
                  "fact_sales"]:
-        had = before[name].agg(F.count(F.lit(1)).alias("existing_rows"), F.lit(1).alias("_k"))
-        total = written[name].agg(F.count(F.lit(1)).alias("total_rows"), F.lit(1).alias("_k"))
-        parts.append(had.join(total, "_k").select(
+        total = written[name].agg(F.count(F.lit(1))).scalar()
+        parts.append(before[name].agg(F.count(F.lit(1)).alias("existing_rows")).select(
             F.lit(name).alias("table_name"), "existing_rows",
-            (F.col("total_rows") - F.col("existing_rows")).alias("added_rows"), "total_rows"))
+            (total - F.col("existing_rows")).alias("added_rows"), total.alias("total_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

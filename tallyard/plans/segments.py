@@ -26,10 +26,9 @@ def rfm(star: Star) -> DataFrame:
     per = dated.groupBy("customer_id").agg(
         F.max("full_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"))
-    latest = dated.agg(F.max("full_date").alias("_now"), F.lit(1).alias("_k"))
-    return (per.withColumn("_k", F.lit(1)).join(F.broadcast(latest), "_k")
-            .select("customer_id", F.datediff("_now", "_last").alias("recency_days"),
-                    "frequency", "monetary"))
+    latest = dated.agg(F.max("full_date")).scalar()
+    return per.select("customer_id", F.datediff(latest, F.col("_last")).alias("recency_days"),
+                      "frequency", "monetary")
 
 
 def customer_segments(star: Star, k: int = 4, seed: int = 7) -> DataFrame:
