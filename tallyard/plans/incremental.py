@@ -47,13 +47,17 @@ def _first_lines(batch: DataFrame, key: str, source: str, columns) -> DataFrame:
 
 
 def load_files_incrementally(feed: DataFrame, state_dir: str,
-                             max_files: int | None = None) -> list[str]:
+                             max_files: int | None = None,
+                             files_per_batch: int = 1) -> list[str]:
     """Apply unapplied feed files, in name order, to the entity tables in ``state_dir``.
 
     Each file inserts the ids it brings that the tables lack, with the
     attributes of the file's first line for that id, and is then recorded in
     ``<state_dir>/_applied``.  At most ``max_files`` files are applied per
-    call.  Returns the files applied by this call.
+    call.  ``files_per_batch`` consecutive files may be applied as one batch:
+    an id still keeps its first delivered line, so the tables come out the
+    same, with far fewer jobs when deliveries are many small files.
+    Returns the files applied by this call.
     """
     spark = feed.sparkSession
     applied_path = f"{state_dir}/_applied"
@@ -73,12 +77,14 @@ def load_files_incrementally(feed: DataFrame, state_dir: str,
             fresh = fresh.join(current.select(key), key, "left_anti")
         fresh.write.mode("append").parquet(path)
 
+    step = max(1, files_per_batch)
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
-        for name in pending:
-            batch = feed.where(F.col("src_file") == name)
+        for start in range(0, len(pending), step):
+            names = pending[start:start + step]
+            batch = feed.where(F.col("src_file").isin(names))
             # The three entity tables are independent: their inserts run side by side.
             list(pool.map(lambda e: insert(batch, *e), ENTITIES))
-            spark.createDataFrame([(name,)], "src_file string") \
+            spark.createDataFrame([(n,) for n in names], "src_file string") \
                 .write.mode("append").parquet(applied_path)
     return pending
 

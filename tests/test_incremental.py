@@ -32,6 +32,9 @@ def test_stops_and_repeats_do_not_change_the_result(spark, sf0001):
     # Offering everything again applies nothing and changes nothing.
     assert incremental.load_files_incrementally(both, stepwise) == []
     assert _customers(spark, one_go) == _customers(spark, stepwise)
+    batched = tempfile.mkdtemp(prefix="inc-")
+    incremental.load_files_incrementally(both, batched, files_per_batch=2)
+    assert _customers(spark, batched) == _customers(spark, stepwise)
     rows = {r.customer_id: r for r in spark.read.parquet(f"{stepwise}/customer").collect()}
     assert rows[1].customer_country != "Nowhere"
     assert rows[999999].first_file == "pet_sales_999_9999.csv"
