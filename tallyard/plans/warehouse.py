@@ -102,8 +102,20 @@ def wh_seller(feed: DataFrame) -> DataFrame:
     return _entity(feed, "seller_id", "sale_seller_id", _seller_columns())
 
 
-def wh_product(feed: DataFrame) -> DataFrame:
-    """One typed row per numeric product id, from its first delivered line."""
+def wh_product(feed: DataFrame, keys: str = "strict") -> DataFrame:
+    """One typed row per numeric product id, from its first delivered line.
+
+    ``keys="as_written"`` first keeps one line per *seller* id and then one
+    per product id among those, which loses every product that is never a
+    seller's first line; it exists to reproduce loads made that way.
+    """
+    if keys == "as_written":
+        per_seller = (feed.where(to_int("sale_seller_id").isNotNull()
+                                 & to_int("sale_product_id").isNotNull())
+                      .withColumn("_seller", to_int("sale_seller_id")))
+        firsts = first_per_key(per_seller, ["_seller"], delivery_order(),
+                               [c for c in feed.columns])
+        return _entity(firsts, "product_id", "sale_product_id", _product_columns())
     return _entity(feed, "product_id", "sale_product_id", _product_columns())
 
 

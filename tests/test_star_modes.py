@@ -74,3 +74,16 @@ def test_strict_fact_ids_resolve(spark):
         missing = star.fact.join(dim.select(col), col, "left_anti").where(F.col(col).isNotNull())
         assert missing.count() == 0
     assert star.customer.groupBy("customer_id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("keys, ids", [("strict", [10, 11, 12]), ("as_written", [10, 12])])
+def test_warehouse_product_modes(spark, keys, ids):
+    from tallyard.plans import warehouse as wh
+    rows = []
+    sellers = {("a.csv", "1"): "1", ("a.csv", "2"): "1", ("a.csv", "3"): "2", ("b.csv", "1"): "3"}
+    for line in LINES:
+        row = {c: None for c in LANDED_COLUMNS}
+        row.update(line, sale_seller_id=sellers[(line["src_file"], line["id"])])
+        rows.append(tuple(row[c] for c in LANDED_COLUMNS))
+    feed = spark.createDataFrame(rows, ",".join(f"{c} string" for c in LANDED_COLUMNS))
+    assert sorted(r.product_id for r in wh.wh_product(feed, keys).collect()) == ids
