@@ -307,6 +307,12 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_plan.build_star(type_feed(read_feed(spark, data_dir)), out)
 
 
+def build_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star with one row per id and day and null-safe lookups; row counts."""
+    out = work_dir(spark, "star-strict")
+    return star_plan.build_star(type_feed(read_feed(spark, data_dir)), out, keys="strict")
+
+
 def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, as a new delivery, into the stored star; rows before and after."""
     out = work_dir(spark, "star-merge")
