@@ -32,7 +32,7 @@ from tallyard.sources.feed import type_feed
 from tallyard.session import work_dir
 from tallyard.sinks import ddl, payloads
 from tallyard.sinks.publish import publish_reports as publish_all
-from tallyard.sinks.stores import Store, file_stores
+from tallyard.sinks.stores import Store, check_unique_keys, file_stores
 from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table
 
 
@@ -444,8 +444,10 @@ def columnar_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_column_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trends as a wide-column table keyed by (year, month), written and read back."""
     store = _stores(spark)["wide_column"]
-    rows = payloads.wide_column_rows(reports.monthly_trends(read_star(spark, data_dir)),
-                                     ["year", "month"])
+    report = reports.monthly_trends(read_star(spark, data_dir))
+    # Nulls and repeats are checked before the table is truncated.
+    check_unique_keys(report, ["year", "month"], "report_monthly_trends")
+    rows = payloads.wide_column_rows(report, ["year", "month"])
     store.replace(rows, "report_monthly_trends", ["year", "month"])
     return store.read(spark, "report_monthly_trends")
 

@@ -24,6 +24,13 @@ def test_null_key_fails_before_target_is_cleared(spark):
     assert [tuple(r) for r in store.read(spark, "report_x").collect()] == [(1, 10)]
 
 
+def test_repeated_keys_are_caught(spark):
+    from tallyard.sinks.stores import check_unique_keys
+    report = spark.createDataFrame([(2021, 1, 5), (2021, 1, 6)], "year int, month int, n int")
+    with pytest.raises(KeyCheckError):
+        check_unique_keys(report, ["year", "month"], "report_monthly_trends")
+
+
 def test_empty_report_empties_targets_and_key_value_holds_empty_array(spark):
     stores = _stores()
     full = spark.createDataFrame([(2020, 5.0)], "year int, total_revenue double")
