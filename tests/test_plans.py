@@ -34,3 +34,17 @@ def test_fact_is_aggregated_before_the_dimension_join(spark, sf001):
     plan = catalog.top_products(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [product_id" in plan[join_at:]
+
+
+def test_first_line_per_id_combines_before_the_shuffle(spark, sf001):
+    plan = _plan(catalog.wh_customer(spark, sf001))
+    exchange = plan.index("Exchange hashpartitioning")
+    # A partial aggregate sits below the shuffle, so a hot id sends one row per partition.
+    assert "partial_min" in plan[exchange:]
+
+
+def test_reports_combine_per_key_before_the_shuffle(spark, sf001):
+    for name in ["top_products", "top_customers", "monthly_trends", "stores_by_location"]:
+        plan = _plan(getattr(catalog, name)(spark, sf001))
+        first_exchange = plan.index("Exchange hashpartitioning")
+        assert "partial_sum" in plan[first_exchange:], name
