@@ -10,7 +10,9 @@ exactly what joining every sale would, including the fan-out of repeated
 dimension ids; means are carried as (sum, count) so they stay exact too.
 
 Top-k reports sort on the measure and then on the group key, so ties across
-the cut resolve the same way on any partitioning.
+the cut resolve the same way on any partitioning.  Money is summed exactly
+(``tallyard.functions.money``) and shown as double, so totals and means do
+not change with partitioning either.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.money import amount, exact_sum, mean
 from tallyard.operators.keys import top_n
 from tallyard.sources.tables import Star
 
@@ -43,11 +46,11 @@ def _asc(*names: str) -> list[Column]:
 
 def _product_units(star: Star) -> DataFrame:
     per = (star.fact.groupBy("product_id")
-           .agg(F.sum("quantity").alias("_qty"), F.sum("revenue").alias("_rev")))
+           .agg(F.sum("quantity").alias("_qty"), exact_sum("revenue").alias("_rev")))
     dim = star.product.select("product_id", "product_name", "product_category")
     return (per.join(dim, "product_id")
             .groupBy("product_id", "product_name", "product_category")
-            .agg(F.sum("_qty").alias("units"), F.sum("_rev").alias("total_revenue")))
+            .agg(F.sum("_qty").alias("units"), amount(F.sum("_rev")).alias("total_revenue")))
 
 
 def top_products(star: Star, n: int = 10) -> DataFrame:
@@ -79,9 +82,9 @@ def revenue_by_category(star: Star) -> DataFrame:
     """
     dim = star.product.select("product_id", "product_category")
     per = (star.fact.groupBy("product_id")
-           .agg(F.sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty")))
+           .agg(exact_sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty")))
     sums = (per.join(dim, "product_id").groupBy("product_category")
-            .agg(F.sum("_rev").alias("total_revenue"), F.sum("_qty").alias("total_quantity")))
+            .agg(amount(F.sum("_rev")).alias("total_revenue"), F.sum("_qty").alias("total_quantity")))
     sales = (star.fact.select("product_id", "transaction_id").join(dim, "product_id")
              .groupBy("product_category")
              .agg(F.count_distinct("transaction_id").alias("sales_count")))
@@ -94,7 +97,7 @@ def _rated_products(star: Star, keep_reviews_only: bool) -> DataFrame:
     fact = star.fact
     per = fact.groupBy("product_id").agg(
         F.sum("review_rating").alias("_rsum"), F.count("review_rating").alias("_rn"),
-        F.sum("revenue").alias("_rev"))
+        exact_sum("revenue").alias("_rev"))
     dim = star.product.select("product_id", "product_name", "product_category",
                               "product_reviews")
     if keep_reviews_only:
@@ -133,7 +136,7 @@ def top_reviews(star: Star, n: int = 20) -> DataFrame:
          .groupBy("product_id", "product_name", "product_category")
          .agg(F.max("product_reviews").alias("reviews_count"),
               F.round(_mean(F.sum("_rsum"), F.sum("_rn")), 2).alias("avg_rating"),
-              F.sum("_rev").alias("total_revenue")))
+              amount(F.sum("_rev")).alias("total_revenue")))
     order = [F.col("reviews_count").desc_nulls_last()] + _asc(
         "product_id", "product_name", "product_category")
     return top_n(g, order, n)
@@ -143,7 +146,7 @@ def top_reviews(star: Star, n: int = 20) -> DataFrame:
 
 def _customer_sums(star: Star) -> DataFrame:
     return star.fact.groupBy("customer_id").agg(
-        F.sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
+        exact_sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
         F.count("transaction_id").alias("_tx"))
 
 
@@ -154,8 +157,8 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
     g = (_customer_sums(star).join(dim, "customer_id")
          .groupBy("customer_id", "customer_first_name", "customer_last_name",
                   "customer_country")
-         .agg(F.sum("_rev").alias("total_spent"), F.sum("_tx").alias("orders_count"),
-              _mean(F.sum("_rev"), F.sum("_rn")).alias("avg_order_value")))
+         .agg(amount(F.sum("_rev")).alias("total_spent"), F.sum("_tx").alias("orders_count"),
+              mean(F.sum("_rev"), F.sum("_rn")).alias("avg_order_value")))
     order = [F.col("total_spent").desc_nulls_last()] + _asc(
         "customer_id", "customer_first_name", "customer_last_name", "customer_country")
     return top_n(g, order, n).select(
@@ -170,8 +173,8 @@ def customers_by_country(star: Star) -> DataFrame:
     dim = star.customer.select("customer_id", "customer_country")
     g = (_customer_sums(star).join(dim, "customer_id").groupBy("customer_country")
          .agg(F.count_distinct("customer_id").alias("customers_count"),
-              F.sum("_rev").alias("total_revenue"),
-              _mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue_per_customer")))
+              amount(F.sum("_rev")).alias("total_revenue"),
+              mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue_per_customer")))
     return g.orderBy(F.col("customers_count").desc_nulls_last(), *_asc("customer_country"))
 
 
@@ -179,7 +182,7 @@ def customers_by_country(star: Star) -> DataFrame:
 
 def _dated_sums(star: Star) -> DataFrame:
     per = star.fact.groupBy("date_id").agg(
-        F.count("transaction_id").alias("_tx"), F.sum("revenue").alias("_rev"),
+        F.count("transaction_id").alias("_tx"), exact_sum("revenue").alias("_rev"),
         F.count("revenue").alias("_rn"), F.sum("quantity").alias("_qty"))
     dim = star.date.where(F.col("year").isNotNull()).select("date_id", "year", "month")
     return per.join(dim, "date_id")
@@ -188,8 +191,8 @@ def _dated_sums(star: Star) -> DataFrame:
 def monthly_trends(star: Star) -> DataFrame:
     """Sales count, revenue, mean revenue and units per calendar month."""
     g = _dated_sums(star).groupBy("year", "month").agg(
-        F.sum("_tx").alias("sales_count"), F.sum("_rev").alias("total_revenue"),
-        _mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue"),
+        F.sum("_tx").alias("sales_count"), amount(F.sum("_rev")).alias("total_revenue"),
+        mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue"),
         F.sum("_qty").alias("total_quantity"))
     return g.orderBy(*_asc("year", "month"))
 
@@ -197,8 +200,8 @@ def monthly_trends(star: Star) -> DataFrame:
 def yearly_revenue(star: Star) -> DataFrame:
     """Sales count, revenue, mean order value and units per year."""
     g = _dated_sums(star).groupBy("year").agg(
-        F.sum("_tx").alias("total_sales"), F.sum("_rev").alias("total_revenue"),
-        _mean(F.sum("_rev"), F.sum("_rn")).alias("avg_order_value"),
+        F.sum("_tx").alias("total_sales"), amount(F.sum("_rev")).alias("total_revenue"),
+        mean(F.sum("_rev"), F.sum("_rn")).alias("avg_order_value"),
         F.sum("_qty").alias("total_quantity"))
     return g.orderBy(*_asc("year"))
 
@@ -207,7 +210,7 @@ def yearly_revenue(star: Star) -> DataFrame:
 
 def _store_sums(star: Star) -> DataFrame:
     return star.fact.groupBy("store_id").agg(
-        F.sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
+        exact_sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
         F.count("transaction_id").alias("_tx"))
 
 
@@ -216,8 +219,8 @@ def top_stores(star: Star, n: int = 5) -> DataFrame:
     dim = star.store.select("store_id", "store_name", "store_city", "store_country")
     g = (_store_sums(star).join(dim, "store_id")
          .groupBy("store_id", "store_name", "store_city", "store_country")
-         .agg(F.sum("_rev").alias("total_revenue"), F.sum("_tx").alias("sales_count"),
-              _mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue")))
+         .agg(amount(F.sum("_rev")).alias("total_revenue"), F.sum("_tx").alias("sales_count"),
+              mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue")))
     order = [F.col("total_revenue").desc_nulls_last()] + _asc(
         "store_id", "store_name", "store_city", "store_country")
     return top_n(g, order, n)
@@ -228,7 +231,7 @@ def stores_by_location(star: Star) -> DataFrame:
     dim = star.store.select("store_id", "store_city", "store_country")
     g = (_store_sums(star).join(dim, "store_id").groupBy("store_country", "store_city")
          .agg(F.count_distinct("store_id").alias("store_count"),
-              F.sum("_rev").alias("total_revenue"), F.sum("_tx").alias("total_sales")))
+              amount(F.sum("_rev")).alias("total_revenue"), F.sum("_tx").alias("total_sales")))
     return g.orderBy(F.col("total_revenue").desc_nulls_last(),
                      *_asc("store_country", "store_city"))
 
@@ -242,14 +245,14 @@ def top_suppliers(star: Star, n: int = 5) -> DataFrame:
     id is the group's, however many dimension rows share the id.
     """
     per = (star.fact.where(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
-           .agg(F.sum("revenue").alias("_rev"),
+           .agg(exact_sum("revenue").alias("_rev"),
                 F.count_distinct("transaction_id").alias("_tx"),
                 F.sum(_unit_price()).alias("_psum"), F.count(_unit_price()).alias("_pn")))
     dim = star.supplier.select("supplier_id", "supplier_name", "supplier_country",
                                "supplier_city")
     g = (per.join(dim, "supplier_id")
          .groupBy("supplier_id", "supplier_name", "supplier_country", "supplier_city")
-         .agg(F.sum("_rev").alias("total_revenue"), F.max("_tx").alias("total_sales"),
+         .agg(amount(F.sum("_rev")).alias("total_revenue"), F.max("_tx").alias("total_sales"),
               _mean(F.sum("_psum"), F.sum("_pn")).alias("avg_product_price")))
     order = [F.col("total_revenue").desc_nulls_last()] + _asc(
         "supplier_id", "supplier_name", "supplier_country", "supplier_city")
@@ -259,12 +262,12 @@ def top_suppliers(star: Star, n: int = 5) -> DataFrame:
 def suppliers_by_country(star: Star) -> DataFrame:
     """Suppliers with sales, revenue and mean unit price per supplier country."""
     per = (star.fact.where(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
-           .agg(F.sum("revenue").alias("_rev"), F.sum(_unit_price()).alias("_psum"),
+           .agg(exact_sum("revenue").alias("_rev"), F.sum(_unit_price()).alias("_psum"),
                 F.count(_unit_price()).alias("_pn")))
     dim = star.supplier.select("supplier_id", "supplier_country")
     g = (per.join(dim, "supplier_id").groupBy("supplier_country")
          .agg(F.count_distinct("supplier_id").alias("supplier_count"),
-              F.sum("_rev").alias("total_revenue"),
+              amount(F.sum("_rev")).alias("total_revenue"),
               _mean(F.sum("_psum"), F.sum("_pn")).alias("avg_price")))
     return g.orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("supplier_country"))
 
@@ -276,8 +279,8 @@ def rating_sales_buckets(star: Star) -> DataFrame:
     g = (star.fact.where(F.col("review_rating").isNotNull())
          .groupBy(F.round("review_rating", 1).alias("rating_group"))
          .agg(F.count("transaction_id").alias("sales_count"),
-              F.sum("revenue").alias("total_revenue"),
-              F.avg("revenue").alias("avg_revenue"),
+              amount(exact_sum("revenue")).alias("total_revenue"),
+              mean(exact_sum("revenue"), F.count("revenue")).alias("avg_revenue"),
               F.sum("quantity").alias("total_quantity")))
     return g.orderBy(*_asc("rating_group"))
 

@@ -15,6 +15,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.money import amount, exact_sum
 from tallyard.sources.tables import Star
 
 
@@ -25,7 +26,7 @@ def rfm(star: Star) -> DataFrame:
         "date_id")
     per = dated.groupBy("customer_id").agg(
         F.max("full_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"))
+        F.coalesce(amount(exact_sum("revenue")), F.lit(0.0)).alias("monetary"))
     latest = dated.agg(F.max("full_date")).scalar()
     return per.select("customer_id", F.datediff(latest, F.col("_last")).alias("recency_days"),
                       "frequency", "monetary")

@@ -2,7 +2,7 @@
 SELECT CASE grouping(d.year, d.month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END
          AS level,
        d.year, d.month, count(f.transaction_id) AS sales_count,
-       sum(f.revenue) AS total_revenue, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+       CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
 FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
 WHERE d.year IS NOT NULL
 GROUP BY ROLLUP (d.year, d.month)
