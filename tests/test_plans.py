@@ -48,3 +48,9 @@ def test_reports_combine_per_key_before_the_shuffle(spark, sf001):
         plan = _plan(getattr(catalog, name)(spark, sf001))
         first_exchange = plan.index("Exchange hashpartitioning")
         assert "partial_sum" in plan[first_exchange:], name
+
+
+def test_null_filters_reach_the_fact_scan(spark, sf001):
+    plan = _plan(catalog.product_ratings(spark, sf001))
+    scans = [line for line in plan.splitlines() if "fact_sales.parquet" in line]
+    assert any("IsNotNull(review_rating)" in line for line in scans)
