@@ -32,10 +32,17 @@ def test_dense_number_same_under_any_partitioning(spark):
     assert spans(one) == spans(two)
 
 
-def test_dense_number_plan_has_no_single_partition_window(spark):
-    df = spark.range(0, 1000).select((F.col("id") % 7).alias("a"))
-    plan = dense_number(df, ["a"], "seq")._jdf.queryExecution().toString()
-    assert "SinglePartition" not in plan
+def test_dense_number_splits_a_hot_key_across_partitions(spark):
+    # A third of the rows share one key; the unique tie-break lets ranges split that run.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    numbered = dense_number(df, ["k"], "seq", num_partitions=6)
+    sizes = [r["count"] for r in
+             numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 6000
+    assert max(sizes) < 2 * 6000 / 6
+    seqs = sorted(r.seq for r in numbered.select("seq").collect())
+    assert seqs == list(range(1, 6001))
 
 
 def test_first_per_key_takes_earliest_line(spark):
