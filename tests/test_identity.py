@@ -31,3 +31,18 @@ def test_long_chain_settles_on_smallest_id(spark):
     assert all(labels[i] == 1 for i in range(1, n + 1))
     assert labels[1000] == labels[1001] == 1000
     assert labels[5000] == 5000
+
+
+def test_shared_value_links_as_a_star_not_all_pairs(spark):
+    from tallyard.operators.graph import star_edges
+    # Made-up memberships: a third of the nodes share one hot value, the rest hold their own.
+    members = spark.range(0, 3000).select(
+        F.col("id").alias("node"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+        .alias("value"))
+    edges = star_edges(members, "node", "value")
+    assert edges.count() == 3000
+    labels = {r.node: r.component for r in
+              connected_components(members.select("node"), edges).collect()}
+    assert {labels[i] for i in range(0, 3000, 3)} == {0}
+    assert labels[1] == 1 and labels[2] == 2
