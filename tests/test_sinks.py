@@ -98,3 +98,14 @@ def test_graph_payload_keeps_lowest_revenue_row_per_country(spark, sf001):
         assert any(node["city"] == r.store_city and node["store_count"] == r.store_count
                    and np.float32(node["total_revenue"]) == np.float32(r.total_revenue)
                    for r in rows if r.total_revenue == lowest)
+
+
+@pytest.mark.parametrize("name", ["wide_column_payload", "columnar_report_tables",
+                                  "sink_type_profile"])
+def test_stored_payloads_match_their_statements(spark, sf001, name):
+    from tallyard.plans.statements import statement
+    from tests.compare import assert_same_rows, duck_rows
+    df = getattr(catalog, name)(spark, sf001)
+    cols, expected = duck_rows(sf001, statement(name))
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
