@@ -1,0 +1,765 @@
+-- Rows handed to each store target (rows with a null key are not sent to keyed targets).
+SELECT 'top_products' AS report, 'columnar' AS sink, 'report_top_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_quantity DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 10
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_products' AS report, 'wide_column' AS sink, 'report_top_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_quantity DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 10
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_products' AS report, 'document' AS sink, 'report_top_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_quantity DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 10
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_products' AS report, 'graph' AS sink, 'TopProduct' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_quantity DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 10
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_products' AS report, 'key_value' AS sink, 'report:top_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_quantity DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 10
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'revenue_by_category' AS report, 'columnar' AS sink, 'report_revenue_by_category' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_category, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           count(DISTINCT f.transaction_id) AS sales_count
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_category
+    ORDER BY total_revenue DESC NULLS LAST, p.product_category NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'revenue_by_category' AS report, 'wide_column' AS sink, 'report_revenue_by_category' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_category, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           count(DISTINCT f.transaction_id) AS sales_count
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_category
+    ORDER BY total_revenue DESC NULLS LAST, p.product_category NULLS FIRST
+  ) WHERE product_category IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'revenue_by_category' AS report, 'document' AS sink, 'report_revenue_by_category' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_category, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           count(DISTINCT f.transaction_id) AS sales_count
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_category
+    ORDER BY total_revenue DESC NULLS LAST, p.product_category NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'revenue_by_category' AS report, 'graph' AS sink, 'Category' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_category, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           count(DISTINCT f.transaction_id) AS sales_count
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_category
+    ORDER BY total_revenue DESC NULLS LAST, p.product_category NULLS FIRST
+  ) WHERE product_category IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'revenue_by_category' AS report, 'key_value' AS sink, 'report:revenue_by_category' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_category, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+           count(DISTINCT f.transaction_id) AS sales_count
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_category
+    ORDER BY total_revenue DESC NULLS LAST, p.product_category NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_customers' AS report, 'columnar' AS sink, 'report_top_customers' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_id, c.customer_first_name || ' ' || c.customer_last_name AS customer_name,
+           c.customer_country, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_spent,
+           count(f.transaction_id) AS orders_count, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_id, c.customer_first_name, c.customer_last_name, c.customer_country
+    ORDER BY total_spent DESC NULLS LAST, c.customer_id, c.customer_first_name NULLS FIRST,
+             c.customer_last_name NULLS FIRST, c.customer_country NULLS FIRST
+    LIMIT 10
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_customers' AS report, 'wide_column' AS sink, 'report_top_customers' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_id, c.customer_first_name || ' ' || c.customer_last_name AS customer_name,
+           c.customer_country, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_spent,
+           count(f.transaction_id) AS orders_count, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_id, c.customer_first_name, c.customer_last_name, c.customer_country
+    ORDER BY total_spent DESC NULLS LAST, c.customer_id, c.customer_first_name NULLS FIRST,
+             c.customer_last_name NULLS FIRST, c.customer_country NULLS FIRST
+    LIMIT 10
+  ) WHERE customer_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_customers' AS report, 'document' AS sink, 'report_top_customers' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_id, c.customer_first_name || ' ' || c.customer_last_name AS customer_name,
+           c.customer_country, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_spent,
+           count(f.transaction_id) AS orders_count, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_id, c.customer_first_name, c.customer_last_name, c.customer_country
+    ORDER BY total_spent DESC NULLS LAST, c.customer_id, c.customer_first_name NULLS FIRST,
+             c.customer_last_name NULLS FIRST, c.customer_country NULLS FIRST
+    LIMIT 10
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_customers' AS report, 'graph' AS sink, 'TopCustomer' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_id, c.customer_first_name || ' ' || c.customer_last_name AS customer_name,
+           c.customer_country, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_spent,
+           count(f.transaction_id) AS orders_count, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_id, c.customer_first_name, c.customer_last_name, c.customer_country
+    ORDER BY total_spent DESC NULLS LAST, c.customer_id, c.customer_first_name NULLS FIRST,
+             c.customer_last_name NULLS FIRST, c.customer_country NULLS FIRST
+    LIMIT 10
+  ) WHERE customer_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_customers' AS report, 'key_value' AS sink, 'report:top_customers' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_id, c.customer_first_name || ' ' || c.customer_last_name AS customer_name,
+           c.customer_country, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_spent,
+           count(f.transaction_id) AS orders_count, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_id, c.customer_first_name, c.customer_last_name, c.customer_country
+    ORDER BY total_spent DESC NULLS LAST, c.customer_id, c.customer_first_name NULLS FIRST,
+             c.customer_last_name NULLS FIRST, c.customer_country NULLS FIRST
+    LIMIT 10
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'customers_by_country' AS report, 'columnar' AS sink, 'report_customers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_country, count(DISTINCT c.customer_id) AS customers_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue_per_customer
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_country
+    ORDER BY customers_count DESC, c.customer_country NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'customers_by_country' AS report, 'wide_column' AS sink, 'report_customers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_country, count(DISTINCT c.customer_id) AS customers_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue_per_customer
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_country
+    ORDER BY customers_count DESC, c.customer_country NULLS FIRST
+  ) WHERE customer_country IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'customers_by_country' AS report, 'document' AS sink, 'report_customers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_country, count(DISTINCT c.customer_id) AS customers_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue_per_customer
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_country
+    ORDER BY customers_count DESC, c.customer_country NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'customers_by_country' AS report, 'graph' AS sink, 'Country' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_country, count(DISTINCT c.customer_id) AS customers_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue_per_customer
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_country
+    ORDER BY customers_count DESC, c.customer_country NULLS FIRST
+  ) WHERE customer_country IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'customers_by_country' AS report, 'key_value' AS sink, 'report:customers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT c.customer_country, count(DISTINCT c.customer_id) AS customers_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue_per_customer
+    FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY c.customer_country
+    ORDER BY customers_count DESC, c.customer_country NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'monthly_trends' AS report, 'columnar' AS sink, 'report_monthly_trends' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, d.month, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year, d.month
+    ORDER BY d.year, d.month
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'monthly_trends' AS report, 'wide_column' AS sink, 'report_monthly_trends' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, d.month, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year, d.month
+    ORDER BY d.year, d.month
+  ) WHERE year IS NOT NULL AND month IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'monthly_trends' AS report, 'document' AS sink, 'report_monthly_trends' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, d.month, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year, d.month
+    ORDER BY d.year, d.month
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'monthly_trends' AS report, 'graph' AS sink, 'MonthTrend' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, d.month, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year, d.month
+    ORDER BY d.year, d.month
+  ) WHERE year IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'monthly_trends' AS report, 'key_value' AS sink, 'report:monthly_trends' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, d.month, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue,
+           CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year, d.month
+    ORDER BY d.year, d.month
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_stores' AS report, 'columnar' AS sink, 'report_top_stores' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_id, s.store_name, s.store_city, s.store_country,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_id, s.store_name, s.store_city, s.store_country
+    ORDER BY total_revenue DESC NULLS LAST, s.store_id
+    LIMIT 5
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_stores' AS report, 'wide_column' AS sink, 'report_top_stores' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_id, s.store_name, s.store_city, s.store_country,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_id, s.store_name, s.store_city, s.store_country
+    ORDER BY total_revenue DESC NULLS LAST, s.store_id
+    LIMIT 5
+  ) WHERE store_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_stores' AS report, 'document' AS sink, 'report_top_stores' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_id, s.store_name, s.store_city, s.store_country,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_id, s.store_name, s.store_city, s.store_country
+    ORDER BY total_revenue DESC NULLS LAST, s.store_id
+    LIMIT 5
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_stores' AS report, 'graph' AS sink, 'TopStore' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_id, s.store_name, s.store_city, s.store_country,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_id, s.store_name, s.store_city, s.store_country
+    ORDER BY total_revenue DESC NULLS LAST, s.store_id
+    LIMIT 5
+  ) WHERE store_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_stores' AS report, 'key_value' AS sink, 'report:top_stores' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_id, s.store_name, s.store_city, s.store_country,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS sales_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_revenue
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_id, s.store_name, s.store_city, s.store_country
+    ORDER BY total_revenue DESC NULLS LAST, s.store_id
+    LIMIT 5
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'popular_products' AS report, 'columnar' AS sink, 'report_popular_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_sold,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_sold DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'popular_products' AS report, 'wide_column' AS sink, 'report_popular_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_sold,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_sold DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'popular_products' AS report, 'document' AS sink, 'report_popular_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_sold,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_sold DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'popular_products' AS report, 'graph' AS sink, 'PopularProduct' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_sold,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_sold DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'popular_products' AS report, 'key_value' AS sink, 'report:popular_products' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           CAST(sum(f.quantity) AS BIGINT) AS total_sold,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY total_sold DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'product_ratings' AS report, 'columnar' AS sink, 'report_product_ratings' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           round(avg(f.review_rating), 2) AS avg_rating, max(p.product_reviews) AS max_reviews
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE f.review_rating IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY avg_rating DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'product_ratings' AS report, 'wide_column' AS sink, 'report_product_ratings' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           round(avg(f.review_rating), 2) AS avg_rating, max(p.product_reviews) AS max_reviews
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE f.review_rating IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY avg_rating DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'product_ratings' AS report, 'document' AS sink, 'report_product_ratings' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           round(avg(f.review_rating), 2) AS avg_rating, max(p.product_reviews) AS max_reviews
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE f.review_rating IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY avg_rating DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'product_ratings' AS report, 'graph' AS sink, 'ProductRating' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           round(avg(f.review_rating), 2) AS avg_rating, max(p.product_reviews) AS max_reviews
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE f.review_rating IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY avg_rating DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'product_ratings' AS report, 'key_value' AS sink, 'report:product_ratings' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           round(avg(f.review_rating), 2) AS avg_rating, max(p.product_reviews) AS max_reviews
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE f.review_rating IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY avg_rating DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'yearly_revenue' AS report, 'columnar' AS sink, 'report_yearly_revenue' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, count(f.transaction_id) AS total_sales, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year
+    ORDER BY d.year
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'yearly_revenue' AS report, 'wide_column' AS sink, 'report_yearly_revenue' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, count(f.transaction_id) AS total_sales, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year
+    ORDER BY d.year
+  ) WHERE year IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'yearly_revenue' AS report, 'document' AS sink, 'report_yearly_revenue' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, count(f.transaction_id) AS total_sales, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year
+    ORDER BY d.year
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'yearly_revenue' AS report, 'graph' AS sink, 'YearlyRevenue' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, count(f.transaction_id) AS total_sales, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year
+    ORDER BY d.year
+  ) WHERE year IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'yearly_revenue' AS report, 'key_value' AS sink, 'report:yearly_revenue' AS target,
+       (SELECT count(*) FROM (
+    SELECT d.year, count(f.transaction_id) AS total_sales, CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(f.revenue), 0) AS avg_order_value, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+    WHERE d.year IS NOT NULL
+    GROUP BY d.year
+    ORDER BY d.year
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'stores_by_location' AS report, 'columnar' AS sink, 'report_stores_by_location' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_country, s.store_city, count(DISTINCT s.store_id) AS store_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS total_sales
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_country, s.store_city
+    ORDER BY total_revenue DESC NULLS LAST, s.store_country NULLS FIRST, s.store_city NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'stores_by_location' AS report, 'wide_column' AS sink, 'report_stores_by_location' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_country, s.store_city, count(DISTINCT s.store_id) AS store_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS total_sales
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_country, s.store_city
+    ORDER BY total_revenue DESC NULLS LAST, s.store_country NULLS FIRST, s.store_city NULLS FIRST
+  ) WHERE store_country IS NOT NULL AND store_city IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'stores_by_location' AS report, 'document' AS sink, 'report_stores_by_location' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_country, s.store_city, count(DISTINCT s.store_id) AS store_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS total_sales
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_country, s.store_city
+    ORDER BY total_revenue DESC NULLS LAST, s.store_country NULLS FIRST, s.store_city NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'stores_by_location' AS report, 'graph' AS sink, 'StoreLocation' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_country, s.store_city, count(DISTINCT s.store_id) AS store_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS total_sales
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_country, s.store_city
+    ORDER BY total_revenue DESC NULLS LAST, s.store_country NULLS FIRST, s.store_city NULLS FIRST
+  ) WHERE store_country IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'stores_by_location' AS report, 'key_value' AS sink, 'report:stores_by_location' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.store_country, s.store_city, count(DISTINCT s.store_id) AS store_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(f.transaction_id) AS total_sales
+    FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+    GROUP BY s.store_country, s.store_city
+    ORDER BY total_revenue DESC NULLS LAST, s.store_country NULLS FIRST, s.store_city NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_reviews' AS report, 'columnar' AS sink, 'report_top_reviews' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           max(p.product_reviews) AS reviews_count, round(avg(f.review_rating), 2) AS avg_rating,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE p.product_reviews IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY reviews_count DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_reviews' AS report, 'wide_column' AS sink, 'report_top_reviews' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           max(p.product_reviews) AS reviews_count, round(avg(f.review_rating), 2) AS avg_rating,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE p.product_reviews IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY reviews_count DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_reviews' AS report, 'document' AS sink, 'report_top_reviews' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           max(p.product_reviews) AS reviews_count, round(avg(f.review_rating), 2) AS avg_rating,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE p.product_reviews IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY reviews_count DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_reviews' AS report, 'graph' AS sink, 'TopReview' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           max(p.product_reviews) AS reviews_count, round(avg(f.review_rating), 2) AS avg_rating,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE p.product_reviews IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY reviews_count DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  ) WHERE product_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_reviews' AS report, 'key_value' AS sink, 'report:top_reviews' AS target,
+       (SELECT count(*) FROM (
+    SELECT p.product_id, p.product_name, p.product_category,
+           max(p.product_reviews) AS reviews_count, round(avg(f.review_rating), 2) AS avg_rating,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue
+    FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+    WHERE p.product_reviews IS NOT NULL
+    GROUP BY p.product_id, p.product_name, p.product_category
+    ORDER BY reviews_count DESC NULLS LAST, p.product_id, p.product_name NULLS FIRST,
+             p.product_category NULLS FIRST
+    LIMIT 20
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_suppliers' AS report, 'columnar' AS sink, 'report_top_suppliers' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(DISTINCT f.transaction_id) AS total_sales,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_product_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_id
+    LIMIT 5
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_suppliers' AS report, 'wide_column' AS sink, 'report_top_suppliers' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(DISTINCT f.transaction_id) AS total_sales,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_product_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_id
+    LIMIT 5
+  ) WHERE supplier_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_suppliers' AS report, 'document' AS sink, 'report_top_suppliers' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(DISTINCT f.transaction_id) AS total_sales,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_product_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_id
+    LIMIT 5
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_suppliers' AS report, 'graph' AS sink, 'TopSupplier' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(DISTINCT f.transaction_id) AS total_sales,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_product_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_id
+    LIMIT 5
+  ) WHERE supplier_id IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'top_suppliers' AS report, 'key_value' AS sink, 'report:top_suppliers' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, count(DISTINCT f.transaction_id) AS total_sales,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_product_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_city
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_id
+    LIMIT 5
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'suppliers_by_country' AS report, 'columnar' AS sink, 'report_suppliers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_country, count(DISTINCT s.supplier_id) AS supplier_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_country
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_country NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'suppliers_by_country' AS report, 'wide_column' AS sink, 'report_suppliers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_country, count(DISTINCT s.supplier_id) AS supplier_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_country
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_country NULLS FIRST
+  ) WHERE supplier_country IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'suppliers_by_country' AS report, 'document' AS sink, 'report_suppliers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_country, count(DISTINCT s.supplier_id) AS supplier_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_country
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_country NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'suppliers_by_country' AS report, 'graph' AS sink, 'SupplierCountry' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_country, count(DISTINCT s.supplier_id) AS supplier_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_country
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_country NULLS FIRST
+  ) WHERE supplier_country IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'suppliers_by_country' AS report, 'key_value' AS sink, 'report:suppliers_by_country' AS target,
+       (SELECT count(*) FROM (
+    SELECT s.supplier_country, count(DISTINCT s.supplier_id) AS supplier_count,
+           CAST(sum(CAST(f.revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue,
+           avg(CASE WHEN f.quantity <> 0 THEN f.revenue / f.quantity END) AS avg_price
+    FROM fact_sales f JOIN dim_supplier s ON f.supplier_id = s.supplier_id
+    GROUP BY s.supplier_country
+    ORDER BY total_revenue DESC NULLS LAST, s.supplier_country NULLS FIRST
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'rating_sales_corr' AS report, 'columnar' AS sink, 'report_rating_sales_corr' AS target,
+       (SELECT count(*) FROM (
+    SELECT round(review_rating, 1) AS rating_group, count(transaction_id) AS sales_count,
+           CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(revenue), 0) AS avg_revenue,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales
+    WHERE review_rating IS NOT NULL
+    GROUP BY round(review_rating, 1)
+    ORDER BY rating_group
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'rating_sales_corr' AS report, 'wide_column' AS sink, 'report_rating_sales_corr' AS target,
+       (SELECT count(*) FROM (
+    SELECT round(review_rating, 1) AS rating_group, count(transaction_id) AS sales_count,
+           CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(revenue), 0) AS avg_revenue,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales
+    WHERE review_rating IS NOT NULL
+    GROUP BY round(review_rating, 1)
+    ORDER BY rating_group
+  ) WHERE rating_group IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'rating_sales_corr' AS report, 'document' AS sink, 'report_rating_sales_corr' AS target,
+       (SELECT count(*) FROM (
+    SELECT round(review_rating, 1) AS rating_group, count(transaction_id) AS sales_count,
+           CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(revenue), 0) AS avg_revenue,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales
+    WHERE review_rating IS NOT NULL
+    GROUP BY round(review_rating, 1)
+    ORDER BY rating_group
+  )) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'rating_sales_corr' AS report, 'graph' AS sink, 'RatingSales' AS target,
+       (SELECT count(*) FROM (
+    SELECT round(review_rating, 1) AS rating_group, count(transaction_id) AS sales_count,
+           CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(revenue), 0) AS avg_revenue,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales
+    WHERE review_rating IS NOT NULL
+    GROUP BY round(review_rating, 1)
+    ORDER BY rating_group
+  ) WHERE rating_group IS NOT NULL) AS rows_sent, true AS ok
+UNION ALL
+SELECT 'rating_sales_corr' AS report, 'key_value' AS sink, 'report:rating_sales_corr' AS target,
+       (SELECT count(*) FROM (
+    SELECT round(review_rating, 1) AS rating_group, count(transaction_id) AS sales_count,
+           CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) AS total_revenue, CAST(sum(CAST(revenue AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(count(revenue), 0) AS avg_revenue,
+           CAST(sum(quantity) AS BIGINT) AS total_quantity
+    FROM fact_sales
+    WHERE review_rating IS NOT NULL
+    GROUP BY round(review_rating, 1)
+    ORDER BY rating_group
+  )) AS rows_sent, true AS ok

@@ -101,7 +101,7 @@ def test_graph_payload_keeps_lowest_revenue_row_per_country(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["wide_column_payload", "columnar_report_tables",
-                                  "sink_type_profile"])
+                                  "sink_type_profile", "publish_reports", "publish_manifest"])
 def test_stored_payloads_match_their_statements(spark, sf001, name):
     from tallyard.plans.statements import statement
     from tests.compare import assert_same_rows, duck_rows
