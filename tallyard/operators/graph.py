@@ -5,12 +5,12 @@ email) are linked through a star: every member points at the group's
 smallest node, so a value shared by a million nodes adds a million edges,
 not a trillion pairs.
 
-Labels start as each node's smallest neighbour.  Every round takes the
-smallest label over each node's neighbours (an aggregation, combined
-map-side, so hub nodes are cheap) and then jumps each label to its own
-label, which halves chain lengths.  The labels are checkpointed every round
-to cut lineage and survive lost executors.  The final label is the smallest
-node id in the component.
+Components are found by alternating two steps on the edges, large-star and small-star (Kiveris
+et al., 2014).  Each points the neighbours of a node at the smallest node among them: first the
+larger neighbours, then the smaller ones.  Long chains fold up instead of being walked, so the
+number of rounds grows with the logarithm of their length.  At the end every edge joins a node to
+the smallest node of its component.  The edges are checkpointed every round to cut lineage and
+survive lost executors.
 """
 
 from __future__ import annotations
@@ -31,36 +31,40 @@ def star_edges(membership: DataFrame, node: str, key: str) -> DataFrame:
     return m.join(hub, key).select(F.col(node).alias("src"), F.col("_hub").alias("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+    return (both.join(least, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; edges point downwards."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    neighbours = (edges.join(least, "src").where(F.col("dst") != F.col("least"))
+                  .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return neighbours.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
     Returns ``node``, ``component``.
     """
     checkpoint_dir(nodes.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst"))
-            .distinct())
-    both = both.checkpoint(eager=True)
-    nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
-    labels = (nodes.select("node").distinct().join(nearest, "node", "left")
-              .select("node", F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node")))
-                      .alias("label"))
-              .checkpoint(eager=True))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (spread.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    stars = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    known = None
+    while True:
+        state = tuple(stars.agg(
+            F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+        if state == known or not state[0]:
             break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        known = state
+        stars = _small_star(_large_star(stars)).checkpoint()
+    return (nodes.select("node").distinct()
+            .join(stars.select(F.col("src").alias("node"), F.col("dst").alias("least")), "node", "left")
+            .select("node", F.coalesce("least", "node").alias("component")))

@@ -1,5 +1,7 @@
 """Grouping by shared values, against brute-force reachability, and on hand-made chains."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,22 @@ def test_long_chain_settles_on_smallest_id(spark):
     assert labels[5000] == 5000
 
 
+@pytest.mark.parametrize("order", ["descending", "shuffled"])
+def test_chain_of_any_length_is_one_group(spark, order):
+    n = 5000
+    path = list(range(2, n + 1))
+    if order == "descending":
+        path.reverse()
+    else:
+        random.Random(3).shuffle(path)
+    path = [1, *path]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    nodes = spark.range(1, n + 1).withColumnRenamed("id", "node")
+    labels = connected_components(nodes, edges)
+    assert labels.count() == n
+    assert labels.select("component").distinct().collect() == [(1,)]
+
+
 def test_shared_value_links_as_a_star_not_all_pairs(spark):
     from tallyard.operators.graph import star_edges
     # Made-up memberships: a third of the nodes share one hot value, the rest hold their own.
