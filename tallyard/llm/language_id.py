@@ -267,8 +267,10 @@ def _calibrate(model: Model, checked: DataFrame) -> Model:
     limit = np.full(len(model.languages), np.log(1e9))
     for k in range(len(limit)):
         if (truth == k).any():
-            usual = own[truth == k]
-            limit[k] = max(usual.max(), np.median(usual) + 6 * usual.std()) + 0.1
+            # Two thirds of the way from texts of the language to texts of others.
+            usual, others = own[truth == k], entropy[truth != k, k]
+            gap = np.median(others) - np.median(usual) if len(others) else 1.5
+            limit[k] = max(usual.max() + 0.3, np.median(usual) + gap * 2 / 3)
     gap = (entropy - entropy.min(axis=1)[:, None]) * np.sqrt(letters)[:, None]
 
     def loss(sharpness: float) -> float:
