@@ -56,7 +56,7 @@ class Vocabulary(NamedTuple):
     def other_size(self) -> float:
         """What the counts of the words without a token of their own add up to, each raised by one."""
         top = self.counts[:OTHER]
-        return float(self.tokens - top.sum() + self.distinct - len(top) + 1)
+        return float(self.tokens - top.sum() + self.distinct - (top > 0).sum() + 1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -90,6 +90,8 @@ def vocabulary_of(counts: DataFrame) -> tuple[Vocabulary, int]:
         least, held = n, held + c
     rows = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).toArrow()
     words, n = rows.column("word").to_pylist(), rows.column("n").to_pylist()
+    if END not in words:  # there are no texts to learn from
+        words, n = [*words, END], [*n, 0]
     order = sorted(range(len(words)), key=lambda i: (words[i] != END, -n[i], words[i]))
     return Vocabulary([words[i] for i in order], np.array([n[i] for i in order], np.int64), tokens, distinct), least
 
