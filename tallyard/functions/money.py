@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 
 def cents(c: Column | str) -> Column:
-    """The amount in whole cents (null when it is not a finite number)."""
+    """The amount in whole cents; an amount that is no finite number fails the job."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c * F.lit(100)).try_cast("long")
+    return F.round(c * F.lit(100)).cast("long")
 
 
 def exact_sum(c: Column | str) -> Column:

@@ -55,6 +55,12 @@ def to_int(c: Column | str) -> Column:
     return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
 
 
+def to_id(c: Column | str) -> Column:
+    """Integer from digits without a sign (spaces trimmed); otherwise null, also on overflow."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("int"))
+
+
 def to_long(c: Column | str) -> Column:
     """64-bit integer from signed digit text (spaces trimmed); otherwise null."""
     t = F.trim(_col(c))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyard.functions.parse import mdy_date, to_int
+from tallyard.functions.parse import mdy_date
 from tallyard.operators.keys import dense_number, first_per_key
 from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
@@ -38,7 +38,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _first_lines(batch: DataFrame, key: str, source: str, columns) -> DataFrame:
     order = wh.delivery_order()
-    lines = batch.select(to_int(source).alias(key), F.col("src_file").alias("first_file"),
+    lines = batch.select(wh.entity_id(source).alias(key), F.col("src_file").alias("first_file"),
                          *[o.alias(f"_o{i}") for i, o in enumerate(order)],
                          *[expr.alias(name) for name, expr in columns()])
     lines = lines.where(F.col(key).isNotNull())
@@ -91,8 +91,23 @@ def load_files_incrementally(feed: DataFrame, state_dir: str,
 
 # --- star merge ---------------------------------------------------------------
 
-def merge_delivery(current: Star, typed: DataFrame, out_dir: str) -> DataFrame:
-    """Merge a typed feed delivery into the star, writing the merged star to ``out_dir``.
+def merged_star(current: Star, out_dir: str) -> Star:
+    """The star after ``merge_delivery``: its new dimensions, and the old fact with what was added."""
+    def read(name: str) -> DataFrame:
+        return current.fact.sparkSession.read.parquet(f"{out_dir}/{name}")
+    return Star(fact=current.fact.unionByName(read("fact_added")), customer=read("dim_customer"),
+                product=read("dim_product"), store=read("dim_store"), date=read("dim_date"),
+                supplier=read("dim_supplier"))
+
+
+def merge_delivery(current: Star, typed: DataFrame, out_dir: str,
+                   merged_files: DataFrame | None = None) -> DataFrame:
+    """Merge a typed feed delivery into the star, writing what is new to ``out_dir``.
+
+    ``merged_files`` names the files (``src_file``) that the star already holds; their lines are
+    passed over, so a delivery that comes again changes nothing.  The list with the new files is
+    written to ``merged_files``, the dimensions under their names and the new facts to
+    ``fact_added``.  The stored fact is not copied; ``merged_star`` reads both parts.
 
     Unseen stores, suppliers and days get ids after the current highest;
     unseen customer and product combinations are added; the delivery's
@@ -100,6 +115,11 @@ def merge_delivery(current: Star, typed: DataFrame, out_dir: str) -> DataFrame:
     Returns, per table, the rows it had, the rows added and the total.
     """
     spark = typed.sparkSession
+    files = typed.select("src_file").distinct()
+    if merged_files is not None:
+        merged_files = merged_files.select("src_file")
+        typed = typed.join(merged_files, "src_file", "left_anti")
+        files = files.unionByName(merged_files).distinct()
     merged: dict[str, DataFrame] = {}
     added: dict[str, DataFrame] = {}
 
@@ -151,8 +171,9 @@ def merge_delivery(current: Star, typed: DataFrame, out_dir: str) -> DataFrame:
                                      written["dim_date"])
     new_facts = new_facts.select(*[F.col(c).cast(current.fact.schema[c].dataType).alias(c)
                                    for c in current.fact.columns])
-    current.fact.unionByName(new_facts).write.mode("overwrite").parquet(f"{out_dir}/fact_sales")
-    written["fact_sales"] = spark.read.parquet(f"{out_dir}/fact_sales")
+    new_facts.write.mode("overwrite").parquet(f"{out_dir}/fact_added")
+    files.write.mode("overwrite").parquet(f"{out_dir}/merged_files")
+    written["fact_sales"] = merged_star(current, out_dir).fact
     before = current.tables()
     parts = []
     for name in ["dim_customer", "dim_product", "dim_store", "dim_date", "dim_supplier",

@@ -16,19 +16,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.money import amount, exact_sum
+from tallyard.session import checkpoint_dir
 from tallyard.sources.tables import Star
 
 
 def rfm(star: Star) -> DataFrame:
-    """Per customer: days since last purchase, number of sales and money spent."""
-    dated = star.fact.where(F.col("customer_id").isNotNull()).join(
-        star.date.where(F.col("full_date").isNotNull()).select("date_id", "full_date"),
-        "date_id")
-    per = dated.groupBy("customer_id").agg(
-        F.max("full_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(amount(exact_sum("revenue")), F.lit(0.0)).alias("monetary"))
-    latest = dated.agg(F.max("full_date")).scalar()
-    return per.select("customer_id", F.datediff(latest, F.col("_last")).alias("recency_days"),
+    """Per customer: days since last purchase, number of sales and money spent.
+
+    Sales without a readable date count in number and money.  A customer who has no other sales
+    gets the greatest recency of all customers.
+    """
+    checkpoint_dir(star.fact.sparkSession)
+    per_day = star.fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "date_id").agg(
+        F.count(F.lit(1)).alias("_sales"), exact_sum("revenue").alias("_cents"))
+    days = star.date.groupBy("date_id").agg(F.max("full_date").alias("full_date"))
+    per = per_day.join(days, "date_id", "left").groupBy("customer_id").agg(
+        F.max("full_date").alias("_last"), F.sum("_sales").alias("frequency"),
+        F.coalesce(amount(F.sum("_cents")), F.lit(0.0)).alias("monetary")).checkpoint()
+    latest = per.agg(F.max("_last")).scalar()
+    earliest = per.agg(F.min("_last")).scalar()
+    recency = F.datediff(latest, F.coalesce(F.col("_last"), earliest))
+    return per.select("customer_id", F.coalesce(recency, F.lit(0)).alias("recency_days"),
                       "frequency", "monetary")
 
 

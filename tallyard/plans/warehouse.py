@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyard.functions.parse import cut, mdy_date, to_decimal, to_int, to_long
+from tallyard.functions.parse import cut, mdy_date, to_decimal, to_id, to_int, to_long
 from tallyard.operators.keys import dense_number, first_per_key
 
 
@@ -81,10 +81,15 @@ SUPPLIER_WIDTHS = [("supplier_name", 100), ("supplier_contact", 50), ("supplier_
                    ("supplier_country", 100)]
 
 
+def entity_id(source: str) -> Column:
+    """The id of a customer, which may have a sign, or of a seller or product, which has none."""
+    return to_int(source) if source == "sale_customer_id" else to_id(source)
+
+
 def _entity(feed: DataFrame, key: str, source: str,
             columns: list[tuple[str, Column]]) -> DataFrame:
     order = delivery_order()
-    lines = feed.select(to_int(source).alias(key), *[o.alias(f"_o{i}") for i, o in
+    lines = feed.select(entity_id(source).alias(key), *[o.alias(f"_o{i}") for i, o in
                                                       enumerate(order)],
                         *[expr.alias(name) for name, expr in columns])
     lines = lines.where(F.col(key).isNotNull())
@@ -110,9 +115,9 @@ def wh_product(feed: DataFrame, keys: str = "strict") -> DataFrame:
     seller's first line; it exists to reproduce loads made that way.
     """
     if keys == "as_written":
-        per_seller = (feed.where(to_int("sale_seller_id").isNotNull()
-                                 & to_int("sale_product_id").isNotNull())
-                      .withColumn("_seller", to_int("sale_seller_id")))
+        per_seller = (feed.where(to_id("sale_seller_id").isNotNull()
+                                 & to_id("sale_product_id").isNotNull())
+                      .withColumn("_seller", to_id("sale_seller_id")))
         firsts = first_per_key(per_seller, ["_seller"], delivery_order(),
                                [c for c in feed.columns])
         return _entity(firsts, "product_id", "sale_product_id", _product_columns())
@@ -125,8 +130,8 @@ def sale_lines(feed: DataFrame) -> DataFrame:
         *[o.alias(f"_o{i}") for i, o in enumerate(delivery_order())],
         mdy_date("sale_date").alias("sale_date"),
         to_int("sale_customer_id").alias("customer_id"),
-        to_int("sale_seller_id").alias("seller_id"),
-        to_int("sale_product_id").alias("product_id"),
+        to_id("sale_seller_id").alias("seller_id"),
+        to_id("sale_product_id").alias("product_id"),
         to_int("sale_quantity").alias("sale_quantity"),
         to_decimal("sale_total_price", 10, 2).alias("sale_total_price"))
 
@@ -160,7 +165,7 @@ def wh_seller_store(feed: DataFrame, store: DataFrame) -> DataFrame:
 
     Lines are reduced to distinct (seller, phone) pairs before the lookup.
     """
-    pairs = (feed.select(to_int("sale_seller_id").alias("seller_id"),
+    pairs = (feed.select(to_id("sale_seller_id").alias("seller_id"),
                          cut("store_phone", 20).alias("store_phone"))
              .where(F.col("seller_id").isNotNull() & F.col("store_phone").isNotNull())
              .distinct())
@@ -246,8 +251,8 @@ def conversion_failures(feed: DataFrame) -> DataFrame:
     typed = [
         ("customer", "customer_id", "sale_customer_id", to_int("sale_customer_id")),
         ("customer", "customer_age", "customer_age", to_int("customer_age")),
-        ("seller", "seller_id", "sale_seller_id", to_int("sale_seller_id")),
-        ("product", "product_id", "sale_product_id", to_int("sale_product_id")),
+        ("seller", "seller_id", "sale_seller_id", to_id("sale_seller_id")),
+        ("product", "product_id", "sale_product_id", to_id("sale_product_id")),
         ("product", "product_price", "product_price", to_decimal("product_price", 10, 2)),
         ("product", "product_quantity", "product_quantity", to_int("product_quantity")),
         ("product", "product_weight", "product_weight", to_decimal("product_weight", 6, 2)),

@@ -59,3 +59,14 @@ def test_merge_numbers_new_members_after_the_highest_key(spark, sf0001):
     assert counts["fact_sales"].added_rows >= 5
     assert counts["dim_store"].added_rows == k
     assert counts["dim_store"].total_rows == counts["dim_store"].existing_rows + k
+
+
+def test_merging_a_delivery_again_changes_nothing(spark, sf0001):
+    star = read_star(spark, sf0001)
+    typed = type_feed(read_feed(spark, sf0001).limit(200))
+    first, second = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="merge-")
+    once = {r.table_name: r.total_rows for r in incremental.merge_delivery(star, typed, first).collect()}
+    again = incremental.merge_delivery(incremental.merged_star(star, first), typed, second,
+                                       spark.read.parquet(f"{first}/merged_files")).collect()
+    assert {r.table_name: r.total_rows for r in again} == once
+    assert all(r.added_rows == 0 for r in again)
