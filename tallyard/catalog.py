@@ -314,9 +314,9 @@ def build_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed, as a new delivery, into the stored star; rows before and after."""
+    """Merge the delivery that follows the feed into the stored star; rows before and after."""
     out = work_dir(spark, "star-merge")
-    typed = type_feed(read_feed(spark, data_dir))
+    typed = type_feed(read_table(spark, data_dir, "pet_feed_next"))
     return incremental.merge_delivery(read_star(spark, data_dir), typed, out)
 
 
@@ -518,6 +518,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_identity_groups(read_feed(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers and their spending per starting month and months since."""
+    return analytics.customer_retention(read_star(spark, data_dir))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered by recency, frequency and spending."""
     return segments.customer_segments(read_star(spark, data_dir))

@@ -1,12 +1,16 @@
 """Reports on a few made-up sales whose results are worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from tallyard.functions.money import exact_sum
-from tallyard.plans.analytics import rating_revenue_correlation
+from tallyard.plans.analytics import customer_retention, rating_revenue_correlation
 from tallyard.plans.segments import rfm
 from tallyard.plans.warehouse import wh_seller
-from tallyard.sources.tables import Star, read_feed
+from tallyard.plans.statements import statement
+from tallyard.sources.tables import Star, read_feed, read_star
+from tests.compare import assert_same_rows, duck_rows
 
 
 def _star(spark, facts):
@@ -28,6 +32,23 @@ def test_correlation_is_null_for_one_rating_and_exact_else(spark):
     assert found["varied"].correlation == pytest.approx(20 / 1000 ** 0.5)
 
 
+def test_retention_of_two_cohorts(spark):
+    star = _star(spark, [(1, 1, 1, 5.0, None), (1, 1, 1, 5.0, None), (1, 1, 4, 1.5, None), (2, 1, 2, None, None),
+                         (3, 1, 4, 2.0, None), (4, 1, 3, 9.0, None), (None, 1, 1, 9.0, None)])
+    star = replace(star, date=star.date.unionAll(spark.sql("select 4L, date'2024-03-31'")))
+    assert sorted((str(r[0]), *r[1:]) for r in customer_retention(star).collect()) == [
+        ("2024-01-01", 0, 2, 2, 10.0), ("2024-01-01", 2, 2, 1, 1.5), ("2024-03-01", 0, 1, 1, 2.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retention_matches_its_statement(spark, folder, sf001, odd):
+    data_dir = sf001 if folder == "sf0.01" else odd
+    cols, expected = duck_rows(data_dir, statement("customer_retention"))
+    found = customer_retention(read_star(spark, data_dir))
+    assert found.columns == cols
+    assert_same_rows([tuple(r) for r in found.collect()], expected)
+
+
 def test_undated_sales_count_in_spending(spark):
     facts = [(1, 1, 1, 5.0, None), (1, 1, 3, 7.0, None), (1, 1, None, 1.0, None), (2, 1, 2, 2.0, None),
              (3, 1, 3, 4.0, None)]
