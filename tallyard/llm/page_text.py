@@ -25,6 +25,8 @@ from tallyard.llm.text_arrays import map_slices
 LEAST_PAGES = 5
 #: ... and at least this share of them, which also bounds the subtrees kept for a host.
 LEAST_SHARE = 0.1
+#: Parts into which the pages of a host are spread.
+SHARES = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*+>|\Z)"
@@ -171,7 +173,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    joined = named.join(site_templates(named), "host", "left").select("page_id", "url", "html", "template")
+    # A host may hold a third of all pages, so its pages are spread and its short template repeated.
+    templates = site_templates(named).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int")
+    joined = (named.withColumn("share", share).join(templates, ["host", "share"], "left")
+              .select("page_id", "url", "html", "template"))
 
     def work(piece: pa.RecordBatch) -> dict:
         texts = [main_text(html or "", frozenset(x & 0xFFFFFFFFFFFFFFFF for x in template or ()))
