@@ -19,9 +19,12 @@ from tallyard.operators.keys import dense_number, first_per_key, insert_ignore
 from tallyard.plans import (
     analytics,
     checks,
+    history,
     identity,
     incremental,
     profiling,
+    recommend,
+    repair,
     reports,
     segments,
     validation,
@@ -33,7 +36,18 @@ from tallyard.session import work_dir
 from tallyard.sinks import ddl, payloads
 from tallyard.sinks.publish import publish_reports as publish_all
 from tallyard.sinks.stores import Store, check_unique_keys, file_stores
-from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table
+from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table, star_sql
+
+#: Sales by year, product category and store country, as an analyst would ask for them.
+YEARLY_CATEGORY_SALES = """
+SELECT d.year, p.product_category, s.store_country, COUNT(DISTINCT f.customer_id) AS customers,
+       SUM(f.quantity) AS units, SUM(f.revenue) AS revenue
+FROM fact_sales f
+JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_product p ON f.product_id = p.product_id
+JOIN dim_store s ON f.store_id = s.store_id
+GROUP BY d.year, p.product_category, s.store_country
+"""
 
 
 # --- star reports -------------------------------------------------------------
@@ -320,6 +334,16 @@ def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_delivery(read_star(spark, data_dir), typed, out)
 
 
+def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored star so that every sale, id and day has one row; the repaired sales."""
+    return repair.repair_star(read_star(spark, data_dir), work_dir(spark, "repaired-star"))
+
+
+def yearly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer a SQL statement over the star: sales by year, product category and store country."""
+    return star_sql(read_star(spark, data_dir), YEARLY_CATEGORY_SALES)
+
+
 # --- the normalized warehouse -------------------------------------------------
 
 def wh_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,6 +542,17 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_identity_groups(read_feed(spark, data_dir))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each customer's name and country over both deliveries."""
+    later = read_table(spark, data_dir, "pet_feed_next")
+    return history.customer_history(read_feed(spark, data_dir).unionByName(later))
+
+
+def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the five others whose buyers overlap most with its own."""
+    return recommend.also_bought(read_table(spark, data_dir, "fact_sales"))
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning customers and their spending per starting month and months since."""
     return analytics.customer_retention(read_star(spark, data_dir))

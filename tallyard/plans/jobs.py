@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
+from tallyard.plans.reports import REPORTS, ReportSpec
+from tallyard.session import work_dir
 from tallyard.sinks.publish import publish_reports
 from tallyard.sinks.stores import Store
 from tallyard.sources import csv_feed
-from tallyard.sources.tables import Star
+from tallyard.sources.tables import STAR_TABLES, Star
 
 
 def warehouse_from_delivery(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -41,3 +46,29 @@ def delivery_to_stores(spark: SparkSession, folder: str, out_dir: str,
     """Land, build the star and publish every report to every store; the manifest."""
     star_from_delivery(spark, folder, out_dir).collect()
     return publish_reports(star_at(spark, out_dir), stores, null_keys=null_keys)
+
+
+def refresh_all(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """From a delivery folder to everything that is read daily, in a place of the user's choice.
+
+    Leaves 21 tables in ``target``, each in the folder of its name: the landed lines
+    (``mock_data``), the six star tables, and ``report_<name>`` for each of the fourteen reports,
+    computed from the new star.  Earlier tables are replaced.  Returns layer, table_name and
+    row_count, read back from the target.
+    """
+    landed = csv_feed.land_typed_feed(spark, folder, f"{target}/mock_data", work_dir(spark, "landing-stage"))
+    star_plan.build_star(landed, target)
+    star = star_at(spark, target)
+
+    def write(spec: ReportSpec) -> None:
+        spec.build(star).write.mode("overwrite").parquet(f"{target}/report_{spec.name}")
+
+    # The reports are independent; Spark runs their jobs side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, REPORTS.values()))
+    layers = {"mock_data": "landing"} | dict.fromkeys(STAR_TABLES, "star") | {
+        f"report_{name}": "report" for name in REPORTS}
+    counts = [spark.read.parquet(f"{target}/{name}").agg(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, layer in layers.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -77,3 +77,9 @@ def register_star_views(star: Star) -> None:
     """Expose the six star tables to ad-hoc SQL under their own names."""
     for name, df in star.tables().items():
         df.createOrReplaceTempView(name)
+
+
+def star_sql(star: Star, statement: str) -> DataFrame:
+    """The result of a user's SELECT statement over the star, its tables addressed by their names."""
+    register_star_views(star)
+    return star.fact.sparkSession.sql(statement)

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["pet_feed", "dim_customer", "dim_product", "dim_store", "dim_date", "dim_supplier",
-          "fact_sales"]
+          "fact_sales", "pet_feed_next"]
 
 
 def duck_rows(data_dir: str, sql: str):

@@ -32,6 +32,17 @@ def test_delivery_reaches_every_store(spark, sf0001):
     assert counts["sale"] == spark.read.parquet(f"{sf0001}/pet_feed.parquet").count()
 
 
+def test_refresh_replaces_all_tables_of_the_target(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    _write_delivery(spark, sf0001, folder)
+    target = tempfile.mkdtemp(prefix="refresh-")
+    first, second = ({r.table_name: r.row_count for r in jobs.refresh_all(spark, folder, target).collect()}
+                     for _ in range(2))
+    assert first == second and len(first) == 21
+    assert first["mock_data"] == spark.read.parquet(f"{sf0001}/pet_feed.parquet").count()
+    assert spark.read.parquet(f"{target}/report_top_products").count() == first["report_top_products"] == 10
+
+
 def test_star_views_answer_sql(spark, sf0001):
     register_star_views(read_star(spark, sf0001))
     n = spark.sql("SELECT count(*) AS n FROM fact_sales f JOIN dim_date d "
