@@ -8,10 +8,10 @@ write tables put them in a fresh folder under the session's work area (see
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from tallyard.functions.parse import cut, to_int
@@ -35,9 +35,12 @@ from tallyard.sources.feed import type_feed
 from tallyard.session import work_dir
 from tallyard.sinks import ddl, payloads
 from tallyard.sinks.publish import publish_reports as publish_all
+from tallyard.sinks.publish import side_table
 from tallyard.sinks.stores import Store, check_unique_keys, file_stores
 from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table, star_sql
 
+log = logging.getLogger(__name__)
+
 #: Sales by year, product category and store country, as an analyst would ask for them.
 YEARLY_CATEGORY_SALES = """
 SELECT d.year, p.product_category, s.store_country, COUNT(DISTINCT f.customer_id) AS customers,
@@ -264,12 +267,13 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into accepted and quarantined lines; return the broken rules.
 
     The accepted lines and the quarantine (with reasons) are written to a
-    fresh work folder; the result lists every (line, broken rule) found in
-    the written quarantine.
+    fresh work folder, and the counts per rule are logged; the result lists
+    every (line, broken rule) found in the written quarantine.
     """
     out = work_dir(spark, "feed-validation")
-    validation.validate_feed(read_feed(spark, data_dir), f"{out}/accepted",
-                             f"{out}/quarantine").collect()
+    counts = validation.validate_feed(read_feed(spark, data_dir), f"{out}/accepted",
+                                      f"{out}/quarantine").collect()
+    log.info("feed lines by outcome: %s", {r.rule: r.lines for r in counts})
     return validation.rule_breaks(spark.read.parquet(f"{out}/quarantine").drop("reasons"))
 
 
@@ -346,9 +350,18 @@ def yearly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the normalized warehouse -------------------------------------------------
 
+def _quarantine(feed: DataFrame, table: str) -> None:
+    """Write the feed values that do not convert to the table's columns to the work area."""
+    path = work_dir(feed.sparkSession, f"{table}-quarantine")
+    wh.conversion_failures(feed, only=table).write.parquet(path)
+    log.info("values that do not convert for %s: %s", table, path)
+
+
 def wh_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse customers: one typed row per numeric id, from its first line."""
-    return wh.wh_customer(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    _quarantine(feed, "customer")
+    return wh.wh_customer(feed)
 
 
 def wh_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,12 +371,16 @@ def wh_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wh_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse products: one typed row per numeric id, from its first line."""
-    return wh.wh_product(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    _quarantine(feed, "product")
+    return wh.wh_product(feed)
 
 
 def wh_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse sales: every feed line, numbered in delivery order."""
-    return wh.wh_sale(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    _quarantine(feed, "sale")
+    return wh.wh_sale(feed)
 
 
 def wh_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,7 +497,7 @@ def document_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top customers as documents with deterministic ids, written and read back."""
     store = _stores(spark)["document"]
     docs = payloads.documents(reports.top_customers(read_star(spark, data_dir)),
-                              ["customer_id", "customer_name", "customer_country"])
+                              reports.REPORTS["top_customers"].group)
     store.replace(docs, "report_top_customers", ["doc_id"])
     return store.read(spark, "report_top_customers")
 
@@ -488,14 +505,17 @@ def document_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_node_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores by location as StoreLocation nodes merged on country, written and read back.
 
-    Rows without a country cannot be merged on it and are not sent.
+    Rows without a country cannot be merged on it and go to a side table.
     """
     store = _stores(spark)["graph"]
     spec = reports.REPORTS["stores_by_location"]
-    report = payloads.drop_null_keys(reports.stores_by_location(read_star(spark, data_dir)),
-                                     ["store_country"])
-    nodes = payloads.graph_nodes(report, spec.label, spec.merge_key, spec.renames)
+    # The report is read by both writes; it is small and kept while they run.
+    report = reports.stores_by_location(read_star(spark, data_dir)).persist()
+    store.replace(payloads.null_key_rows(report, ["store_country"]), side_table(spec.label))
+    nodes = payloads.graph_nodes(payloads.drop_null_keys(report, ["store_country"]), spec.label,
+                                 spec.merge_key, spec.renames)
     store.replace(nodes, spec.label, ["key"])
+    report.unpersist()
     return store.read(spark, spec.label)
 
 
@@ -515,7 +535,7 @@ def sink_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_all(read_star(spark, data_dir), _stores(spark), null_keys="drop")
+    return publish_all(read_star(spark, data_dir), _stores(spark), null_keys="aside")
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,11 +70,10 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str = "seq"
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
                            .alias("_offset"))
     # One row per partition: the broadcast side is bounded by the partition count.
-    numbered = placed.join(F.broadcast(offsets), "_part")
-    result = numbered.select((F.col("_offset") + F.col("_pos") + F.lit(1)).alias(name),
-                             *df.columns)
-    # The numbers are stored, so every later use of the result sees the same ones.
-    return result.checkpoint(eager=True)
+    # Partitions and places are those of the checkpointed rows, so every later use of the
+    # result sees the same numbers.
+    numbered = placed.join(F.broadcast(offsets.checkpoint(eager=True)), "_part")
+    return numbered.select((F.col("_offset") + F.col("_pos") + F.lit(1)).alias(name), *df.columns)
 
 
 def insert_ignore(target: DataFrame, incoming: DataFrame, keys: Sequence[str],

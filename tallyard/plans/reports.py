@@ -293,6 +293,7 @@ class ReportSpec:
 
     ``key`` is the primary key of its wide-column table; ``label`` and
     ``merge_key`` name its graph nodes, with ``renames`` applied first.
+    ``whole_key`` tells its rows apart where an id has several dimension rows.
     """
 
     name: str
@@ -301,28 +302,40 @@ class ReportSpec:
     label: str
     merge_key: str
     renames: tuple[tuple[str, str], ...] = ()
+    whole_key: tuple[str, ...] = ()
 
+    @property
+    def group(self) -> tuple[str, ...]:
+        return self.whole_key or self.key
+
+
+_PRODUCT = ("product_id", "product_name", "product_category")
 
 # The published reports, in publishing order, with their store keys and node labels.
 REPORTS: dict[str, ReportSpec] = {s.name: s for s in [
-    ReportSpec("top_products", top_products, ("product_id",), "TopProduct", "product_id"),
+    ReportSpec("top_products", top_products, ("product_id",), "TopProduct", "product_id",
+               whole_key=_PRODUCT),
     ReportSpec("revenue_by_category", revenue_by_category, ("product_category",),
                "Category", "category", (("product_category", "category"),)),
-    ReportSpec("top_customers", top_customers, ("customer_id",), "TopCustomer", "customer_id"),
+    ReportSpec("top_customers", top_customers, ("customer_id",), "TopCustomer", "customer_id",
+               whole_key=("customer_id", "customer_name", "customer_country")),
     ReportSpec("customers_by_country", customers_by_country, ("customer_country",),
                "Country", "country", (("customer_country", "country"),)),
     ReportSpec("monthly_trends", monthly_trends, ("year", "month"), "MonthTrend", "year"),
-    ReportSpec("top_stores", top_stores, ("store_id",), "TopStore", "store_id"),
+    ReportSpec("top_stores", top_stores, ("store_id",), "TopStore", "store_id",
+               whole_key=("store_id", "store_name", "store_city", "store_country")),
     ReportSpec("popular_products", popular_products, ("product_id",), "PopularProduct",
-               "product_id"),
+               "product_id", whole_key=_PRODUCT),
     ReportSpec("product_ratings", product_ratings, ("product_id",), "ProductRating",
-               "product_id"),
+               "product_id", whole_key=_PRODUCT),
     ReportSpec("yearly_revenue", yearly_revenue, ("year",), "YearlyRevenue", "year"),
     ReportSpec("stores_by_location", stores_by_location, ("store_country", "store_city"),
                "StoreLocation", "country",
                (("store_country", "country"), ("store_city", "city"))),
-    ReportSpec("top_reviews", top_reviews, ("product_id",), "TopReview", "product_id"),
-    ReportSpec("top_suppliers", top_suppliers, ("supplier_id",), "TopSupplier", "supplier_id"),
+    ReportSpec("top_reviews", top_reviews, ("product_id",), "TopReview", "product_id",
+               whole_key=_PRODUCT),
+    ReportSpec("top_suppliers", top_suppliers, ("supplier_id",), "TopSupplier", "supplier_id",
+               whole_key=("supplier_id", "supplier_name", "supplier_country", "supplier_city")),
     ReportSpec("suppliers_by_country", suppliers_by_country, ("supplier_country",),
                "SupplierCountry", "country", (("supplier_country", "country"),)),
     ReportSpec("rating_sales_corr", rating_sales_buckets, ("rating_group",), "RatingSales",

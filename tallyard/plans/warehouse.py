@@ -243,10 +243,10 @@ def wh_category_revenue(sales: DataFrame, product: DataFrame) -> DataFrame:
 
 # --- conversion failures ------------------------------------------------------
 
-def conversion_failures(feed: DataFrame) -> DataFrame:
+def conversion_failures(feed: DataFrame, only: str | None = None) -> DataFrame:
     """Feed values that do not convert to their warehouse column, with table and column.
 
-    Only non-null text whose converted value is null is listed.
+    Only non-null text whose converted value is null is listed.  ``only`` names one table.
     """
     typed = [
         ("customer", "customer_id", "sale_customer_id", to_int("sale_customer_id")),
@@ -270,7 +270,7 @@ def conversion_failures(feed: DataFrame) -> DataFrame:
         F.when(F.col(src).isNotNull() & expr.isNull(),
                F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                         F.col(src).alias("value")))
-        for table, col, src, expr in typed])
+        for table, col, src, expr in typed if only in (None, table)])
     return (feed.select("src_file", "id", F.explode(F.filter(found, lambda x: x.isNotNull()))
                         .alias("f"))
             .select("f.table_name", "f.column_name", "src_file", "id", "f.value"))

@@ -40,3 +40,16 @@ def test_build_matches_statement(spark, name, folder, sf0001, odd):
     cols, expected = duck_rows(data_dir, statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+def test_values_that_do_not_convert_are_listed_by_table(spark):
+    from tallyard.plans.warehouse import conversion_failures
+    from tallyard.sources.tables import LANDED_COLUMNS
+    # A made-up line with an age, a price and a day that are none.
+    line = dict.fromkeys(LANDED_COLUMNS) | {
+        "id": "3", "src_file": "a.csv", "customer_age": "old", "product_price": "free", "sale_date": "2/30/2021"}
+    feed = spark.createDataFrame([tuple(line.values())], ", ".join(f"{c} string" for c in line))
+    found = {t: [r.value for r in conversion_failures(feed, only=t).collect()]
+             for t in ("customer", "seller", "product", "sale")}
+    assert found == {"customer": ["old"], "seller": [], "product": ["free"], "sale": ["2/30/2021"]}
+    assert conversion_failures(feed).count() == 3

@@ -24,7 +24,7 @@ def test_delivery_reaches_every_store(spark, sf0001):
     _write_delivery(spark, sf0001, folder)
     out = tempfile.mkdtemp(prefix="e2e-")
     manifest = jobs.delivery_to_stores(spark, folder, out, file_stores(f"{out}/stores"),
-                                       null_keys="drop").collect()
+                                       null_keys="aside").collect()
     assert len(manifest) == 70
     assert all(r.rows == r.expected for r in manifest)
     counts = {r.table_name: r.row_count for r in

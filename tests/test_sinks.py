@@ -109,3 +109,22 @@ def test_stored_payloads_match_their_statements(spark, sf001, name):
     cols, expected = duck_rows(sf001, statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+def test_rows_without_a_key_go_to_a_side_table(spark, odd):
+    from tallyard.plans.reports import stores_by_location
+    from tallyard.sinks.publish import publish_reports, side_table
+    from tallyard.sources.tables import read_star
+    star, stores = read_star(spark, odd), _stores()
+    manifest = {(r.report, r.sink): r for r in publish_reports(
+        star, stores, ["stores_by_location", "top_customers"], null_keys="aside").collect()}
+    assert all(r.rows == r.expected for r in manifest.values())
+    report = stores_by_location(star)
+    without = report.where("store_country is null or store_city is null")
+    assert without.count()
+    left = stores["wide_column"].read(spark, side_table("report_stores_by_location"))
+    assert sorted(map(str, left.collect())) == sorted(map(str, without.collect()))
+    nodes = stores["graph"].read(spark, side_table("StoreLocation"))
+    assert nodes.count() == report.where("store_country is null").count()
+    documents = stores["document"].read(spark, "report_top_customers")
+    assert documents.count() == documents.select("doc_id").distinct().count() == 10
