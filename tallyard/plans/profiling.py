@@ -43,10 +43,13 @@ def attribute_variants(df: DataFrame, key: str, attributes: Mapping[str, str]) -
 
     ``attributes`` maps each attribute column to its output column name.
     ``total_rows`` counts every row of the key; output is ordered by it.
+    Rows are counted per combination first, since distinct counts repeat
+    their input for each attribute.
     """
     counts = [F.count_distinct(c).alias(out) for c, out in attributes.items()]
-    g = (df.where(F.col(key).isNotNull()).groupBy(key)
-         .agg(*counts, F.count(F.lit(1)).alias("total_rows")))
+    combinations = (df.where(F.col(key).isNotNull()).groupBy(key, *attributes)
+                    .agg(F.count(F.lit(1)).alias("_rows")))
+    g = combinations.groupBy(key).agg(*counts, F.sum("_rows").alias("total_rows"))
     varied = None
     for out in attributes.values():
         cond = F.col(out) > 1

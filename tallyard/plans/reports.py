@@ -76,7 +76,7 @@ def revenue_by_category(star: Star) -> DataFrame:
 
     Sums come from per-product totals (one row per product reaches the
     join).  The distinct transaction count needs each sale's category, so
-    the (product, transaction) pairs meet the dimension and are counted per
+    the distinct (product, transaction) pairs meet the dimension and are counted per
     (category, transaction), combined map-side before the shuffle.  The two
     small per-category results are then joined.
     """
@@ -85,7 +85,7 @@ def revenue_by_category(star: Star) -> DataFrame:
            .agg(exact_sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty")))
     sums = (per.join(dim, "product_id").groupBy("product_category")
             .agg(amount(F.sum("_rev")).alias("total_revenue"), F.sum("_qty").alias("total_quantity")))
-    sales = (star.fact.select("product_id", "transaction_id").join(dim, "product_id")
+    sales = (star.fact.select("product_id", "transaction_id").distinct().join(dim, "product_id")
              .groupBy("product_category")
              .agg(F.count_distinct("transaction_id").alias("sales_count")))
     g = sums.join(sales, sums["product_category"].eqNullSafe(sales["product_category"])) \

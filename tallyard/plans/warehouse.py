@@ -190,20 +190,32 @@ def wh_sales_detail(feed: DataFrame, customer: DataFrame, product: DataFrame,
     """The ``n`` lowest-numbered sales that have both a customer and a product.
 
     Numbering every sale would sort the whole feed to keep ``n`` rows.
-    Instead the first ``n`` qualifying lines in delivery order are taken
-    with a distributed top-k, and each one's sale number is found by counting
-    the lines delivered before it, in one scan with at most ``n`` counts.
-    Copies of a line take consecutive numbers, as in ``wh_sale``.
+    Instead the first ``n`` lines with both ids are taken in delivery order
+    with a distributed top-k, and only their customers and products are
+    looked up.  Should some have none, more lines are taken.  Each one's
+    sale number is found by counting the lines delivered before it, in one
+    scan with at most ``n`` counts.  Copies of a line take consecutive
+    numbers, as in ``wh_sale``.
     """
     spark = feed.sparkSession
     lines = sale_lines(feed)
-    joined = (lines.join(customer.select("customer_id", "customer_first_name"), "customer_id")
-              .join(product.select("product_id", "product_name"), "product_id"))
-    # At most n rows reach the driver: the feature is a ten-row sample.
-    first = (joined.orderBy(F.col("_o0").asc_nulls_first(), F.col("_o1").asc_nulls_first(),
-                            "customer_first_name", "product_name", "sale_total_price")
-             .limit(n).select("_o0", "_o1", "customer_first_name", "product_name",
-                              "sale_total_price").collect())
+    in_order = [F.col("_o0").asc_nulls_first(), F.col("_o1").asc_nulls_first()]
+    usable = lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    wanted = n
+    while True:
+        # A few rows reach the driver: the feature is a ten-row sample.
+        head = usable.orderBy(*in_order, "sale_total_price").limit(wanted).collect()
+        buyers = customer.where(F.col("customer_id").isin([r["customer_id"] for r in head]))
+        goods = product.where(F.col("product_id").isin([r["product_id"] for r in head]))
+        joined = (spark.createDataFrame(head, usable.schema)
+                  .join(buyers.select("customer_id", "customer_first_name"), "customer_id")
+                  .join(goods.select("product_id", "product_name"), "product_id"))
+        first = (joined.orderBy(*in_order, "customer_first_name", "product_name", "sale_total_price")
+                 .limit(n).select("_o0", "_o1", "customer_first_name", "product_name",
+                                  "sale_total_price").collect())
+        if len(first) == n or len(head) < wanted:
+            break
+        wanted *= 4
     keys = sorted({(r["_o0"], r["_o1"]) for r in first},
                   key=lambda k: (k[0] is not None, k[0] or "", k[1] is not None, k[1] or 0))
 

@@ -53,3 +53,18 @@ def test_values_that_do_not_convert_are_listed_by_table(spark):
              for t in ("customer", "seller", "product", "sale")}
     assert found == {"customer": ["old"], "seller": [], "product": ["free"], "sale": ["2/30/2021"]}
     assert conversion_failures(feed).count() == 3
+
+
+def test_sales_detail_passes_over_sales_without_parents(spark):
+    from tallyard.plans.warehouse import wh_sales_detail
+    from tallyard.sources.tables import LANDED_COLUMNS
+    rows = [dict.fromkeys(LANDED_COLUMNS) | {
+        "id": str(i), "src_file": "a.csv", "sale_customer_id": str(i), "sale_product_id": "1",
+        "sale_total_price": "2.50"} for i in range(1, 31)]
+    feed = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{c} string" for c in rows[0]))
+    # Customers of every seventh sale only, so the first lines have no parent.
+    customer = spark.createDataFrame([(i, f"c{i}") for i in range(7, 31, 7)],
+                                     "customer_id int, customer_first_name string")
+    product = spark.createDataFrame([(1, "toy")], "product_id int, product_name string")
+    for n, expected in ((2, [7, 14]), (10, [7, 14, 21, 28])):
+        assert [r.sale_id for r in wh_sales_detail(feed, customer, product, n).collect()] == expected
