@@ -473,10 +473,10 @@ def _stores(spark: SparkSession) -> dict[str, Store]:
 def columnar_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every report to the columnar store; read back report_top_products."""
     store = _stores(spark)["columnar"]
-    star = read_star(spark, data_dir)
     specs = list(reports.REPORTS.values())
     # The fourteen tables are independent; Spark runs their writes side by side.
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with (reports.shared_sums(read_star(spark, data_dir)) as star,
+          ThreadPoolExecutor(max_workers=8) as pool):
         list(pool.map(lambda spec: store.replace(spec.build(star), f"report_{spec.name}"),
                       specs))
     return store.read(spark, "report_top_products")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
-from tallyard.plans.reports import REPORTS, ReportSpec
+from tallyard.plans.reports import REPORTS, ReportSpec, shared_sums
 from tallyard.session import work_dir
 from tallyard.sinks.publish import publish_reports
 from tallyard.sinks.stores import Store
@@ -58,13 +58,11 @@ def refresh_all(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """
     landed = csv_feed.land_typed_feed(spark, folder, f"{target}/mock_data", work_dir(spark, "landing-stage"))
     star_plan.build_star(landed, target)
-    star = star_at(spark, target)
-
-    def write(spec: ReportSpec) -> None:
-        spec.build(star).write.mode("overwrite").parquet(f"{target}/report_{spec.name}")
-
     # The reports are independent; Spark runs their jobs side by side.
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with shared_sums(star_at(spark, target)) as star, ThreadPoolExecutor(max_workers=8) as pool:
+        def write(spec: ReportSpec) -> None:
+            spec.build(star).write.mode("overwrite").parquet(f"{target}/report_{spec.name}")
+
         list(pool.map(write, REPORTS.values()))
     layers = {"mock_data": "landing"} | dict.fromkeys(STAR_TABLES, "star") | {
         f"report_{name}": "report" for name in REPORTS}

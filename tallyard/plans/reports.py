@@ -17,9 +17,11 @@ not change with partitioning either.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,41 @@ def _asc(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_first() for n in names]
 
 
+# --- sums per key -------------------------------------------------------------
+
+def _sums(star: Star, key: str) -> DataFrame:
+    """The fact summed per dimension key; a report's plan keeps only the sums that it uses."""
+    if key in star.sums:
+        return star.sums[key]
+    measures = [exact_sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
+                F.sum("quantity").alias("_qty"), F.count("transaction_id").alias("_tx")]
+    if key == "product_id":
+        measures += [F.sum("review_rating").alias("_rsum"), F.count("review_rating").alias("_rated")]
+    if key == "supplier_id":
+        measures += [F.count_distinct("transaction_id").alias("_distinct_tx"),
+                     F.sum(_unit_price()).alias("_psum"), F.count(_unit_price()).alias("_pn")]
+    return star.fact.where(F.col(key).isNotNull()).groupBy(key).agg(*measures)
+
+
+@contextmanager
+def shared_sums(star: Star) -> Iterator[Star]:
+    """The star with its sums per key kept, so that several reports scan the fact once per key.
+
+    A kept block that is lost with its executor is computed again from the fact.
+    """
+    keys = ["product_id", "customer_id", "date_id", "store_id", "supplier_id"]
+    kept = {key: _sums(star, key).persist(StorageLevel.MEMORY_AND_DISK) for key in keys}
+    try:
+        yield replace(star, sums=kept)
+    finally:
+        for sums in kept.values():
+            sums.unpersist()
+
+
 # --- products -----------------------------------------------------------------
 
 def _product_units(star: Star) -> DataFrame:
-    per = (star.fact.groupBy("product_id")
-           .agg(F.sum("quantity").alias("_qty"), exact_sum("revenue").alias("_rev")))
+    per = _sums(star, "product_id")
     dim = star.product.select("product_id", "product_name", "product_category")
     return (per.join(dim, "product_id")
             .groupBy("product_id", "product_name", "product_category")
@@ -81,9 +113,7 @@ def revenue_by_category(star: Star) -> DataFrame:
     small per-category results are then joined.
     """
     dim = star.product.select("product_id", "product_category")
-    per = (star.fact.groupBy("product_id")
-           .agg(exact_sum("revenue").alias("_rev"), F.sum("quantity").alias("_qty")))
-    sums = (per.join(dim, "product_id").groupBy("product_category")
+    sums = (_sums(star, "product_id").join(dim, "product_id").groupBy("product_category")
             .agg(amount(F.sum("_rev")).alias("total_revenue"), F.sum("_qty").alias("total_quantity")))
     sales = (star.fact.select("product_id", "transaction_id").distinct().join(dim, "product_id")
              .groupBy("product_category")
@@ -93,18 +123,6 @@ def revenue_by_category(star: Star) -> DataFrame:
     return g.orderBy(F.col("total_revenue").desc_nulls_last(), *_asc("product_category"))
 
 
-def _rated_products(star: Star, keep_reviews_only: bool) -> DataFrame:
-    fact = star.fact
-    per = fact.groupBy("product_id").agg(
-        F.sum("review_rating").alias("_rsum"), F.count("review_rating").alias("_rn"),
-        exact_sum("revenue").alias("_rev"))
-    dim = star.product.select("product_id", "product_name", "product_category",
-                              "product_reviews")
-    if keep_reviews_only:
-        dim = dim.where(F.col("product_reviews").isNotNull())
-    return per.join(dim, "product_id")
-
-
 def _product_rating_list(star: Star, n: int, ascending: bool) -> DataFrame:
     per = (star.fact.where(F.col("review_rating").isNotNull()).groupBy("product_id")
            .agg(F.sum("review_rating").alias("_rsum"), F.count("review_rating").alias("_rn")))
@@ -132,10 +150,12 @@ def lowest_rated_products(star: Star, n: int = 20) -> DataFrame:
 
 def top_reviews(star: Star, n: int = 20) -> DataFrame:
     """The most-reviewed products, with mean rating and revenue."""
-    g = (_rated_products(star, keep_reviews_only=True)
+    dim = (star.product.where(F.col("product_reviews").isNotNull())
+           .select("product_id", "product_name", "product_category", "product_reviews"))
+    g = (_sums(star, "product_id").join(dim, "product_id")
          .groupBy("product_id", "product_name", "product_category")
          .agg(F.max("product_reviews").alias("reviews_count"),
-              F.round(_mean(F.sum("_rsum"), F.sum("_rn")), 2).alias("avg_rating"),
+              F.round(_mean(F.sum("_rsum"), F.sum("_rated")), 2).alias("avg_rating"),
               amount(F.sum("_rev")).alias("total_revenue")))
     order = [F.col("reviews_count").desc_nulls_last()] + _asc(
         "product_id", "product_name", "product_category")
@@ -144,17 +164,11 @@ def top_reviews(star: Star, n: int = 20) -> DataFrame:
 
 # --- customers ----------------------------------------------------------------
 
-def _customer_sums(star: Star) -> DataFrame:
-    return star.fact.groupBy("customer_id").agg(
-        exact_sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
-        F.count("transaction_id").alias("_tx"))
-
-
 def top_customers(star: Star, n: int = 10) -> DataFrame:
     """Customers who spent the most, with order count and mean order value."""
     dim = star.customer.select("customer_id", "customer_first_name", "customer_last_name",
                                "customer_country")
-    g = (_customer_sums(star).join(dim, "customer_id")
+    g = (_sums(star, "customer_id").join(dim, "customer_id")
          .groupBy("customer_id", "customer_first_name", "customer_last_name",
                   "customer_country")
          .agg(amount(F.sum("_rev")).alias("total_spent"), F.sum("_tx").alias("orders_count"),
@@ -171,7 +185,7 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 def customers_by_country(star: Star) -> DataFrame:
     """Distinct customers, revenue and mean sale value per customer country."""
     dim = star.customer.select("customer_id", "customer_country")
-    g = (_customer_sums(star).join(dim, "customer_id").groupBy("customer_country")
+    g = (_sums(star, "customer_id").join(dim, "customer_id").groupBy("customer_country")
          .agg(F.count_distinct("customer_id").alias("customers_count"),
               amount(F.sum("_rev")).alias("total_revenue"),
               mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue_per_customer")))
@@ -181,11 +195,8 @@ def customers_by_country(star: Star) -> DataFrame:
 # --- calendar -----------------------------------------------------------------
 
 def _dated_sums(star: Star) -> DataFrame:
-    per = star.fact.groupBy("date_id").agg(
-        F.count("transaction_id").alias("_tx"), exact_sum("revenue").alias("_rev"),
-        F.count("revenue").alias("_rn"), F.sum("quantity").alias("_qty"))
     dim = star.date.where(F.col("year").isNotNull()).select("date_id", "year", "month")
-    return per.join(dim, "date_id")
+    return _sums(star, "date_id").join(dim, "date_id")
 
 
 def monthly_trends(star: Star) -> DataFrame:
@@ -208,16 +219,10 @@ def yearly_revenue(star: Star) -> DataFrame:
 
 # --- stores -------------------------------------------------------------------
 
-def _store_sums(star: Star) -> DataFrame:
-    return star.fact.groupBy("store_id").agg(
-        exact_sum("revenue").alias("_rev"), F.count("revenue").alias("_rn"),
-        F.count("transaction_id").alias("_tx"))
-
-
 def top_stores(star: Star, n: int = 5) -> DataFrame:
     """Stores with the most revenue."""
     dim = star.store.select("store_id", "store_name", "store_city", "store_country")
-    g = (_store_sums(star).join(dim, "store_id")
+    g = (_sums(star, "store_id").join(dim, "store_id")
          .groupBy("store_id", "store_name", "store_city", "store_country")
          .agg(amount(F.sum("_rev")).alias("total_revenue"), F.sum("_tx").alias("sales_count"),
               mean(F.sum("_rev"), F.sum("_rn")).alias("avg_revenue")))
@@ -229,7 +234,7 @@ def top_stores(star: Star, n: int = 5) -> DataFrame:
 def stores_by_location(star: Star) -> DataFrame:
     """Stores with sales, revenue and sales count per store country and city."""
     dim = star.store.select("store_id", "store_city", "store_country")
-    g = (_store_sums(star).join(dim, "store_id").groupBy("store_country", "store_city")
+    g = (_sums(star, "store_id").join(dim, "store_id").groupBy("store_country", "store_city")
          .agg(F.count_distinct("store_id").alias("store_count"),
               amount(F.sum("_rev")).alias("total_revenue"), F.sum("_tx").alias("total_sales")))
     return g.orderBy(F.col("total_revenue").desc_nulls_last(),
@@ -244,15 +249,11 @@ def top_suppliers(star: Star, n: int = 5) -> DataFrame:
     A group holds one supplier id, so the distinct transaction count of that
     id is the group's, however many dimension rows share the id.
     """
-    per = (star.fact.where(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
-           .agg(exact_sum("revenue").alias("_rev"),
-                F.count_distinct("transaction_id").alias("_tx"),
-                F.sum(_unit_price()).alias("_psum"), F.count(_unit_price()).alias("_pn")))
     dim = star.supplier.select("supplier_id", "supplier_name", "supplier_country",
                                "supplier_city")
-    g = (per.join(dim, "supplier_id")
+    g = (_sums(star, "supplier_id").join(dim, "supplier_id")
          .groupBy("supplier_id", "supplier_name", "supplier_country", "supplier_city")
-         .agg(amount(F.sum("_rev")).alias("total_revenue"), F.max("_tx").alias("total_sales"),
+         .agg(amount(F.sum("_rev")).alias("total_revenue"), F.max("_distinct_tx").alias("total_sales"),
               _mean(F.sum("_psum"), F.sum("_pn")).alias("avg_product_price")))
     order = [F.col("total_revenue").desc_nulls_last()] + _asc(
         "supplier_id", "supplier_name", "supplier_country", "supplier_city")
@@ -261,11 +262,8 @@ def top_suppliers(star: Star, n: int = 5) -> DataFrame:
 
 def suppliers_by_country(star: Star) -> DataFrame:
     """Suppliers with sales, revenue and mean unit price per supplier country."""
-    per = (star.fact.where(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
-           .agg(exact_sum("revenue").alias("_rev"), F.sum(_unit_price()).alias("_psum"),
-                F.count(_unit_price()).alias("_pn")))
     dim = star.supplier.select("supplier_id", "supplier_country")
-    g = (per.join(dim, "supplier_id").groupBy("supplier_country")
+    g = (_sums(star, "supplier_id").join(dim, "supplier_id").groupBy("supplier_country")
          .agg(F.count_distinct("supplier_id").alias("supplier_count"),
               amount(F.sum("_rev")).alias("total_revenue"),
               _mean(F.sum("_psum"), F.sum("_pn")).alias("avg_price")))

@@ -6,7 +6,8 @@ Parquet scan, so a report that needs two columns of the fact reads two.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Star:
-    """The six star tables."""
+    """The six star tables, and the fact's sums per key where they are kept for several reports."""
 
     fact: DataFrame
     customer: DataFrame
@@ -57,6 +58,7 @@ class Star:
     store: DataFrame
     date: DataFrame
     supplier: DataFrame
+    sums: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {

@@ -45,3 +45,15 @@ def test_top_k_is_ordered_and_stable_across_partitioning(spark, sf001):
     assert first == second
     quantities = [r[3] for r in first]
     assert quantities == sorted(quantities, reverse=True)
+
+
+def test_reports_over_shared_sums_are_the_same_and_scan_the_fact_once_per_key(spark, sf001):
+    from tallyard.plans.reports import REPORTS, shared_sums
+    from tallyard.sources.tables import read_star
+    star = read_star(spark, sf001)
+    with shared_sums(star) as summed:
+        for spec in REPORTS.values():
+            assert_same_rows([tuple(r) for r in spec.build(summed).collect()],
+                             [tuple(r) for r in spec.build(star).collect()])
+        plan = REPORTS["top_customers"].build(summed)._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan
