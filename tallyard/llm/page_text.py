@@ -21,12 +21,8 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.text_arrays import map_slices
 
-#: A subtree is part of the template if at least this many different pages of the host have it ...
+#: A subtree is part of the template if at least this many different pages of the host have it.
 LEAST_PAGES = 5
-#: ... and at least this share of them, which also bounds the subtrees kept for a host.
-LEAST_SHARE = 0.1
-#: Parts into which the pages of a host are spread.
-SHARES = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*+>|\Z)"
@@ -140,30 +136,35 @@ def main_text(html: str, template: Collection[int] = ()) -> str:
     return " ".join(b for b, k in zip(blocks, keep) if k)
 
 
+def _site(host: str) -> np.uint64:
+    return np.uint64(xxhash.xxh64_intdigest(host))
+
+
 def _subtrees(piece: pa.RecordBatch) -> dict:
-    """For each page the hashes of its removable subtrees, and a hash of the whole page's text."""
-    hosts, pages, trees = [], [], []
+    """For each page the hashes of its removable subtrees and of its text, both mixed with its host's."""
+    pages, trees = [], []
     for host, html in zip(piece.column("host").to_pylist(), piece.column("html").to_pylist()):
         blocks, elements = parse(html or "")
-        hosts.append(host)
-        pages.append(xxhash.xxh64_intdigest("\n".join(blocks)))
-        trees.append(np.array(list({e.digest for e in elements if removable(e)}), np.uint64).view(np.int64))
-    return {"host": pa.array(hosts, pa.string()), "page": np.array(pages, np.uint64).view(np.int64),
+        pages.append(_site(host) ^ np.uint64(xxhash.xxh64_intdigest("\n".join(blocks))))
+        found = np.array(list({e.digest for e in elements if removable(e)}), np.uint64)
+        trees.append((found ^ _site(host)).view(np.int64))
+    return {"key": piece.column("key"), "page": np.array(pages, np.uint64).view(np.int64),
             "trees": pa.array(trees, pa.list_(pa.int64()))}
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the subtrees that recur across different pages of each host.
+    """(key, template): the subtrees of each page that recur on different pages of its host.
 
-    Copies of a page count once, so an article that a host holds many times is no template.
+    pages has key, a hash of host and html, besides these.  Pages with the same text count once,
+    so an article that a host holds many times is no template.
     """
-    found = map_slices(pages.select("host", "html"), "html", "host string, page long, trees array<long>",
-                       lambda: _subtrees).dropDuplicates(["host", "page"]).checkpoint()
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    recurring = (found.select("host", F.explode("trees").alias("tree")).groupBy("host", "tree").count()
-                 .where(F.col("count") >= LEAST_PAGES).join(sizes, "host")
-                 .where(F.col("count") >= LEAST_SHARE * F.col("pages")))
-    return recurring.groupBy("host").agg(F.collect_list("tree").alias("template")).checkpoint()
+    found = map_slices(pages.select("key", "host", "html"), "html", "key long, page long, trees array<long>",
+                       lambda: _subtrees).dropDuplicates(["key"]).checkpoint()
+    different = found.groupBy("page").agg(F.min_by("trees", "key").alias("trees"))
+    recurring = (different.select(F.explode("trees").alias("tree")).groupBy("tree").count()
+                 .where(F.col("count") >= LEAST_PAGES).select("tree"))
+    return (found.select("key", F.explode("trees").alias("tree")).join(recurring, "tree")
+            .groupBy("key").agg(F.collect_list("tree").alias("template")))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -172,16 +173,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Null and empty pages have an empty text.  Pages without a readable host share one of their own.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
-    named = pages.select("page_id", "url", "html", host.alias("host"))
-    # A host may hold a third of all pages, so its pages are spread and its short template repeated.
-    templates = site_templates(named).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int")
-    joined = (named.withColumn("share", share).join(templates, ["host", "share"], "left")
-              .select("page_id", "url", "html", "template"))
+    named = (pages.select("page_id", "url", "html", host.alias("host"))
+             .withColumn("key", F.xxhash64("host", "html")))
+    joined = named.join(site_templates(named), "key", "left").select("page_id", "url", "html", "host", "template")
 
     def work(piece: pa.RecordBatch) -> dict:
-        texts = [main_text(html or "", frozenset(x & 0xFFFFFFFFFFFFFFFF for x in template or ()))
-                 for html, template in zip(piece.column("html").to_pylist(), piece.column("template").to_pylist())]
+        texts = []
+        for host, html, trees in zip(*(piece.column(c).to_pylist() for c in ("host", "html", "template"))):
+            template = np.array(trees or (), np.int64).view(np.uint64) ^ _site(host)
+            texts.append(main_text(html or "", frozenset(template.tolist())))
         return {"page_id": piece.column("page_id"), "url": piece.column("url"), "text": pa.array(texts, pa.string()),
                 "n_chars": pa.array(map(len, texts), pa.int64())}
 

@@ -28,6 +28,13 @@ def test_copies_of_an_article_are_no_template(spark):
     assert {r.text for r in extract_articles(spark.createDataFrame(rows, SCHEMA)).collect()} == {"One story."}
 
 
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
+    rows = [(i, f"https://d.example/{i}", f"<article><p>Story {i} of this made-up site.</p>"
+             + f"<div>Notice {i // 6}</div>" * (i < 12) + "</article>", "", "") for i in range(200)]
+    found = extract_articles(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.text for r in found} == {f"Story {i} of this made-up site." for i in range(200)}
+
+
 @pytest.mark.parametrize("html, text", [
     ("<header>Top</header><article><header><h1>T</h1></header><p>a<b>b</b>c<br>d<p>e</article>", "T abc d e"),
     ("<main><p>x</p><aside>no</aside><div class='ad'>no</div><section id=comments>no</section></main>", "x"),
