@@ -1,14 +1,14 @@
 """Main text of web pages by removal of site templates.
 
 Every page is read as a tree of elements, and each subtree gets a hash of its tags and text.
-Subtrees that recur across many pages of a host are the site's furniture and are deleted there.
-Elements that say themselves that they are no article, such as menus and forms, go on every host.
+Subtrees that recur on different pages of a host are the site's furniture and are deleted first.
+In what is left, the page's own text, tags and class names tell menus and forms from the article.
+They are only a hint, so they never cost a page the part that holds most of its own text.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
@@ -49,6 +49,7 @@ class Element(NamedTuple):
     tag: str
     furniture: bool  # by its tag or names
     inside: bool     # another article or main element holds it
+    parent: int      # the number of the element around it
     first: int       # its blocks of text, from first to before last
     last: int
     digest: int
@@ -63,8 +64,9 @@ def parse(html: str) -> tuple[list[str], list[Element]]:
     blocks: list[str] = []
     elements: list[Element] = []
     text: list[str] = []
-    # An open element: tag, furniture, inside, first block, and digests of what it holds so far.
-    stack: list[tuple[str, bool, bool, int, list[bytes]]] = [("", False, False, 0, [])]
+    # An open element: tag, furniture, inside, first block, digests of what it holds so far, number.
+    stack: list[tuple[str, bool, bool, int, list[bytes], int]] = [("", False, False, 0, [], 0)]
+    opened = 0
 
     def flush() -> None:
         if text:
@@ -74,10 +76,10 @@ def parse(html: str) -> tuple[list[str], list[Element]]:
             text.clear()
 
     def close() -> None:
-        tag, furniture, inside, first, held = stack.pop()
+        tag, furniture, inside, first, held, _ = stack.pop()
         digest = xxhash.xxh64(tag)
         digest.update(b"".join(held))
-        elements.append(Element(tag, furniture, inside, first, len(blocks), digest.intdigest()))
+        elements.append(Element(tag, furniture, inside, stack[-1][5], first, len(blocks), digest.intdigest()))
         stack[-1][4].append(digest.digest())
 
     done = 0
@@ -101,9 +103,10 @@ def parse(html: str) -> tuple[list[str], list[Element]]:
                 close()
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower() if m[4] else ""
         above = stack[-1]
+        opened += 1
         stack.append((tag, tag in _NO_ARTICLE or tag == "header" and not (above[2] or above[0] in _ARTICLE)
                       or bool(names and tag not in ("html", "body") and _FURNITURE.search(names)),
-                      above[2] or above[0] in _ARTICLE, len(blocks), []))
+                      above[2] or above[0] in _ARTICLE, len(blocks), [], opened))
     text.append(html[done:])
     flush()
     while len(stack) > 1:
@@ -118,21 +121,40 @@ def removable(element: Element) -> bool:
 
 
 def main_text(html: str, template: Collection[int] = ()) -> str:
-    """The article's blocks joined by spaces, without furniture and the subtrees of the template."""
+    """The article's blocks joined by spaces, without the subtrees of the template and furniture."""
     blocks, elements = parse(html)
     keep = np.ones(len(blocks), bool)
-    articles = sorted((e.first, e.last) for e in elements
-                      if e.tag in _ARTICLE and not e.inside and not e.furniture and e.last > e.first)
-    if articles:
-        keep[:] = False
-        for first, last in articles:
-            keep[first:last] = True
+    articles = [e for e in elements if e.tag in _ARTICLE and not e.inside and e.last > e.first]
+    if template:
+        starts = np.sort([e.first for e in articles])
+        ends = np.sort([e.last for e in articles])
+        # A heading or line that many articles share stays among prose of the page's own.
+        telling = {e.parent for e in elements
+                   if e.tag in _PROSE and e.last > e.first and e.digest not in template}
+        for e in elements:
+            if e.digest in template and removable(e) and not (e.tag in _PROSE and e.parent in telling):
+                at = np.searchsorted(starts, e.first)
+                if e.inside or at == len(ends) or ends[at] > e.last:
+                    keep[e.first:e.last] = False
+
+    sizes = np.array([len(b) for b in blocks], np.int64)
+    upto = np.append(0, np.cumsum(sizes * keep))
+    own, apart = keep.copy(), np.zeros(len(blocks), bool)
     for e in elements:
-        if e.furniture or e.digest in template and removable(e):
-            at = bisect_left(articles, (e.first, 0))
-            around = not e.inside and at < len(articles) and articles[at][1] <= e.last
-            if not around:
+        if e.furniture:
+            if 2 * (upto[e.last] - upto[e.first]) <= upto[-1]:
                 keep[e.first:e.last] = False
+            if e.tag in _NO_ARTICLE:
+                apart[e.first:e.last] = True
+    if upto[-1] and not keep.any():  # all of it calls itself furniture, in parts of less than half
+        keep = own
+    within = np.zeros(len(blocks), bool)
+    for e in articles:
+        if not apart[e.first:e.last].all():
+            within[e.first:e.last] = True
+    within &= keep
+    if 2 * sizes[within].sum() > sizes[keep].sum():
+        keep = within
     return " ".join(b for b, k in zip(blocks, keep) if k)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyard.llm.page_text import extract_articles, main_text
+from tallyard.llm.page_text import extract_articles, main_text, parse
 
 SCHEMA = "page_id long, url string, html string, template string, host string"
 
@@ -35,6 +35,22 @@ def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
     assert {r.text for r in found} == {f"Story {i} of this made-up site." for i in range(200)}
 
 
+def test_headings_that_articles_share_stay():
+    page = "<div><h2>Introduction</h2><p>Story {}.</p></div><div><h2>Popular</h2><a>x</a></div>"
+    _, elements = parse(page.format(1))
+    template = {e.digest for e in elements} & {e.digest for e in parse(page.format(2))[1]}
+    assert main_text(page.format(1), template) == "Introduction Story 1."
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div><p>The whole story</p></div><aside><article>teaser</article></aside>", "The whole story"),
+    ('<main class="content with-sidebar"><article>story</article></main>', "story"),
+    ("<div class='page has-menu'><div class=menu>no</div><p>The story</p></div>", "The story"),
+    ("<div>The long story of the page</div><article>teaser</article>", "The long story of the page teaser")])
+def test_tags_and_names_never_cost_the_story(html, text):
+    assert main_text(html) == text
+
+
 @pytest.mark.parametrize("html, text", [
     ("<header>Top</header><article><header><h1>T</h1></header><p>a<b>b</b>c<br>d<p>e</article>", "T abc d e"),
     ("<main><p>x</p><aside>no</aside><div class='ad'>no</div><section id=comments>no</section></main>", "x"),
