@@ -6,7 +6,7 @@ its probability within the class, so a step costs the sum of the two sizes, not
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -16,7 +16,10 @@ PER_CLASS = 32
 TOKENS = CLASSES * PER_CLASS
 START = TOKENS  # the input before the first token
 WINDOW = 16     # steps that an error is carried back
-STREAMS = 64    # texts that are learned from side by side
+STREAMS = 64    # texts that are learned from side by side, at least ...
+MOST_STREAMS = 512  # ... and at most, where there is enough text for many steps all the same
+_STEPS = 200
+_PART = 1 << 21     # tokens that are laid out at once
 _CHUNK = 1 << 15
 
 Weights = dict[str, np.ndarray]
@@ -141,13 +144,13 @@ def _slopes(w: Weights, tokens: np.ndarray, targets: np.ndarray, state: np.ndarr
     goal = targets.ravel()
     slope = {k: np.zeros_like(v) for k, v in w.items()}
     raised, total = _shares(states @ w["classes"] + w["class_bias"])
-    error = raised / total[:, None]
+    error = np.divide(raised, total[:, None], out=raised)
     error[np.arange(len(goal)), goal // PER_CLASS] -= 1
     slope["classes"], slope["class_bias"] = states.T @ error, error.sum(axis=0)
     back = error @ w["classes"].T
     for c, at in _by_class(goal):
         raised, total = _shares(states[at] @ w["words"][c] + w["word_bias"][c])
-        error = raised / total[:, None]
+        error = np.divide(raised, total[:, None], out=raised)
         error[np.arange(len(at)), goal[at] % PER_CLASS] -= 1
         slope["words"][c], slope["word_bias"][c] = states[at].T @ error, error.sum(axis=0)
         back[at] += error @ w["words"][c].T
@@ -170,26 +173,43 @@ def _slopes(w: Weights, tokens: np.ndarray, targets: np.ndarray, state: np.ndarr
     return slope, state
 
 
-def learn(w: Weights, texts: Sequence[np.ndarray], rate: float = 0.01) -> Weights:
+def _parts(texts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Inputs and targets (step by stream) that hold every token of the texts once."""
+    def lay_out() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        given = np.concatenate([np.append(START, t[:-1]) for t in held])
+        goal = np.concatenate(held)
+        while len(goal):
+            streams = min(len(goal), MOST_STREAMS, max(STREAMS, len(goal) // (WINDOW * _STEPS)))
+            size = len(goal) // streams * streams
+            yield given[:size].reshape(streams, -1).T, goal[:size].reshape(streams, -1).T
+            given, goal = given[size:], goal[size:]
+
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= _PART:
+            yield from lay_out()
+            held, size = [], 0
+    if held:
+        yield from lay_out()
+
+
+def learn(w: Weights, texts: Iterable[np.ndarray], rate: float = 0.01) -> Weights:
     """One pass of truncated backpropagation over the texts, each given as its tokens (Adam)."""
-    if not texts:
-        return w
-    given = np.concatenate([np.append(START, t[:-1]) for t in texts])
-    goal = np.concatenate(texts)
-    length = max(1, len(goal) // STREAMS)
-    streams = min(STREAMS, len(goal) // length)
-    given = given[:streams * length].reshape(streams, length).T
-    goal = goal[:streams * length].reshape(streams, length).T
     w = {k: v.copy() for k, v in w.items()}
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
-    state = np.zeros((streams, HIDDEN), np.float32)
-    for step, at in enumerate(range(0, length, WINDOW), 1):
-        slope, state = _slopes(w, given[at:at + WINDOW], goal[at:at + WINDOW], state)
-        for k, v in slope.items():
-            v /= goal[at:at + WINDOW].size
-            first[k] += 0.1 * (v - first[k])
-            second[k] += 0.01 * (v * v - second[k])
-            size = np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-5
-            w[k] -= (rate * first[k] / (1 - 0.9 ** step) / size).astype(np.float32)
+    step = 0
+    for given, goal in _parts(texts):
+        state = np.zeros((goal.shape[1], HIDDEN), np.float32)
+        for at in range(0, len(goal), WINDOW):
+            step += 1
+            slope, state = _slopes(w, given[at:at + WINDOW], goal[at:at + WINDOW], state)
+            for k, v in slope.items():
+                v /= goal[at:at + WINDOW].size
+                first[k] += 0.1 * (v - first[k])
+                second[k] += 0.01 * (v * v - second[k])
+                size = np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-5
+                w[k] -= (rate * first[k] / (1 - 0.9 ** step) / size).astype(np.float32)
     return w

@@ -2,7 +2,7 @@
 
 Words are counted over all learning texts.  The most frequent ones are the network's tokens; it
 gives all others one token in common, and their counts share out its probability.  Each partition
-trains the network on some of its texts, and the results are averaged.  The counts of words too
+trains the network on its texts, and the results are averaged.  The counts of words too
 rare to be sent to every task reach the scores by a join.
 """
 
@@ -25,8 +25,6 @@ from tallyard.llm.text_arrays import map_slices, slices
 END = b""              # the token after the last word; no word is empty
 SENT_WORDS = 100_000   # most words whose counts go to every task
 OTHER = net.TOKENS - 1
-LEARNED_SHARE = 0.02   # of the texts, in each round of training ...
-LEAST_LEARNED = 300    # ... but this many at least
 _SEED = 42             # of the hash that Spark's xxhash64 computes
 _HELD_WORDS = 300_000
 _BLOCK = 1 << 12       # weights that are averaged together
@@ -104,34 +102,36 @@ def _tokens(words: list[bytes], place: dict[bytes, int]) -> np.ndarray:
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> net.Weights:
     """Train the network in every partition and average the weights, once a round.
 
-    Each round learns from another share of the texts, so what is learned from grows with the
-    corpus.  docs has row, a hash of the text's id, and text.
+    The texts are dealt over the rounds, so the network learns from each of them once.  docs has
+    row, a hash of the text's id, and text.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary.words[:OTHER])
     weights = net.initial(vocabulary.shares())
-    share = min(1 / rounds, max(LEARNED_SHARE, LEAST_LEARNED / max(1, int(vocabulary.counts[0]))))
     for turn in range(rounds):
         start = context.broadcast(net.packed(weights))
 
         def run(batches):
             place = {w: i for i, w in enumerate(shared.value)}
-            texts = []
-            for piece in slices(batches, "text"):
-                for text in piece.column("text").to_pylist():
-                    found = _tokens(words_in(text), place)
-                    texts.append(np.where(found < 0, OTHER, found))
-            if texts:
-                learned = net.packed(net.learn(net.unpacked(start.value), texts))
-                own = float(sum(map(len, texts)))
+            own = 0
+
+            def texts():
+                nonlocal own
+                for piece in slices(batches, "text"):
+                    for text in piece.column("text").to_pylist():
+                        found = _tokens(words_in(text), place)
+                        own += len(found)
+                        yield np.where(found < 0, OTHER, found)
+
+            learned = net.packed(net.learn(net.unpacked(start.value), texts()))
+            if own:
                 blocks = [learned[i:i + _BLOCK].tobytes() for i in range(0, len(learned), _BLOCK)]
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array(range(len(blocks)), pa.int32()),
                     "part": pa.array([TaskContext.get().partitionId()] * len(blocks), pa.int32()),
-                    "size": [own] * len(blocks), "weights": pa.array(blocks, pa.binary())})
+                    "size": [float(own)] * len(blocks), "weights": pa.array(blocks, pa.binary())})
 
-        chance = F.pmod(F.xxhash64("row", F.lit("learn")), F.lit(1 << 30)) / (1 << 30)
-        drawn = docs.where((chance >= turn * share) & (chance < (turn + 1) * share)).select("text")
+        drawn = docs.where(F.pmod(F.xxhash64("row", F.lit("learn")), F.lit(rounds)) == turn).select("text")
         schema = "block int, part int, size double, weights binary"
         parts = drawn.mapInArrow(run, schema)
         for _ in range(2):  # in two steps, so that no group grows with the number of partitions

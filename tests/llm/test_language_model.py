@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyard.llm import gated_network as net
-from tallyard.llm.language_model import score_texts
+from tallyard.llm.language_model import count_words, score_texts, train, vocabulary_of
 
 
 def _small_weights():
@@ -47,6 +47,21 @@ def test_state_is_carried_through_long_texts(monkeypatch):
     assert np.allclose(whole, [net.score(weights, [t])[0] for t in texts], rtol=1e-4)
 
 
+def test_every_token_is_learned_from_once(monkeypatch):
+    monkeypatch.setattr(net, "_PART", 5000)
+    texts = [np.arange(i, i + n) for i, n in enumerate((700, 1, 30, 4999, 333))]
+    found = np.concatenate([goal.ravel() for _, goal in net._parts(texts)])
+    assert sorted(found) == sorted(np.concatenate(texts))
+
+
+def test_the_network_learns_from_every_text(spark):
+    # Each made-up text has a word of its own, whose input weights move only if it is learned from.
+    docs = spark.range(2000).select(F.xxhash64("id").alias("row"), F.concat(F.lit("w"), "id").alias("text"))
+    vocabulary, _ = vocabulary_of(count_words(docs))
+    moved = train(docs, vocabulary)["inputs"] != net.initial(vocabulary.shares())["inputs"]
+    assert moved[1:2001].any(axis=1).all()
+
+
 def test_scores_against_plain_counts(spark, odd_docs, no_docs):
     rng = random.Random(4)
     texts = []
