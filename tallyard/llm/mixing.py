@@ -2,8 +2,9 @@
 
 Every source gets a target of words.  A document's expected number of copies is its source's
 target over its source's size; the whole part of it is taken for certain.  What is left of the
-target goes to documents in the order of their random odds divided by their inclusion odds,
-until the words are used up, so each source's total is fixed and not only expected.
+target goes to documents in the order of their random odds divided by their inclusion odds.
+One that is longer than the words still missing is passed over and the order goes on, until none
+fits, so each source's total is fixed and not only expected.
 """
 
 from __future__ import annotations
@@ -45,6 +46,25 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
+def _draw(chosen: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The next documents of each source in order, up to the first that its gap has no room for.
+
+    Documents longer than the gap are passed over.
+    """
+    fitting = (chosen.where(F.col("open") & ~F.col("drawn"))
+               .join(gaps, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+               .where(F.col("size") <= F.col("gap")))
+    earlier = Window.partitionBy("of_source").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (fitting.groupBy(F.col("source").alias("of_source"), F.col("slice").alias("of_slice"))
+              .agg(F.sum("size").alias("room"))
+              .withColumn("before", F.coalesce(F.sum("room").over(earlier), F.lit(0))).drop("room"))
+    inside = Window.partitionBy("source", "slice").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, 0)
+    return (fitting.join(slices, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
+            .where(F.col("before") < F.col("gap"))
+            .withColumn("upto", F.col("before") + F.sum("size").over(inside))
+            .where(F.col("upto") <= F.col("gap")).select("source", "row", "size"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3,
                 preference: Column | None = None, seed: str = "mix", id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -83,28 +103,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
               .withColumn("slice", F.floor(SLICES * F.col("even") / (1 + F.col("even"))))
               .withColumn("open", (F.col("whole") < max_repeats) & (F.col("size") > 0)))
 
-    room = F.when(F.col("open"), F.col("size")).otherwise(0)
-    slices = ranked.groupBy("source", "slice").agg(
-        F.sum(room).alias("room"), F.sum(F.col("whole") * F.col("size")).alias("certain"),
-        F.first("target").alias("source_target"))
-    by_source = Window.partitionBy("source")
-    slices = slices.select(
-        F.col("source").alias("of_source"), F.col("slice").alias("of_slice"),
-        (F.col("source_target") - F.sum("certain").over(by_source)).alias("missing"),
-        F.coalesce(F.sum("room").over(by_source.orderBy("slice").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("source", "slice").orderBy("rank", "row")
-    running = F.sum(room).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    chosen = (ranked.join(slices, F.col("source").eqNullSafe(F.col("of_source"))
-                          & (F.col("slice") == F.col("of_slice")))
-              .drop("of_source", "of_slice")
-              .withColumn("drawn", F.col("open") & (F.col("before") + running <= F.col("missing")))
-              .select("doc_id", "source", "row", "size", "source_size", "target", "whole", "open",
-                      "rank", "missing", "drawn").checkpoint())
-
-    gaps = chosen.groupBy("source").agg(
-        (F.first("missing") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
-    gaps = gaps.withColumnRenamed("source", "of_source")
+    certain = ranked.groupBy("source").agg(
+        (F.first("target") - F.sum(F.col("whole") * F.col("size"))).alias("gap"))
+    chosen = ranked.select("doc_id", "source", "row", "size", "source_size", "target", "whole", "open",
+                           "rank", "slice", F.lit(False).alias("drawn")).checkpoint()
+    gaps = certain.withColumnRenamed("source", "of_source").checkpoint()
+    while True:
+        drawn = _draw(chosen, gaps).checkpoint()
+        if drawn.isEmpty():
+            break
+        used = drawn.groupBy("source").agg(F.sum("size").alias("used"))
+        gaps = (gaps.join(used, F.col("source").eqNullSafe(F.col("of_source")), "left")
+                .select("of_source", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")).checkpoint())
+        chosen = (chosen.join(drawn.select("row", F.lit(True).alias("now")), "row", "left")
+                  .withColumn("drawn", F.col("drawn") | F.col("now").isNotNull()).drop("now").checkpoint())
+
     misfit = F.abs(F.col("gap") - F.col("size"))
     last = (chosen.where(F.col("open") & ~F.col("drawn"))
             .join(gaps, F.col("source").eqNullSafe(F.col("of_source")))

@@ -53,6 +53,18 @@ def test_mix_meets_targets(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix_sources(docs.repartition(5)).collect()))
 
 
+def test_a_long_document_does_not_end_the_mix(spark):
+    # In each made-up source one document holds a third of the words; the others have ten each.
+    docs = spark.range(1200).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 12).cast("string").alias("source"),
+        F.repeat(F.lit("w "), F.when(F.col("id") < 12, 500).otherwise(10)).alias("text"))
+    taken = defaultdict(int)
+    for r in mix_sources(docs.withColumn("source", F.concat(F.lit("s"), "source")), weights=(1, 2, 3)).select(
+            (F.col("doc_id") % 12).alias("source"), "taken", "target").collect():
+        taken[r.source, r.target] += r.taken
+    assert len(taken) == 12 and all(abs(n - target) <= 10 for (_, target), n in taken.items())
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"),
                                     F.when(F.col("id") < 2000, "a").otherwise("b").alias("source"))
