@@ -9,14 +9,19 @@ fits, so each source's total is fixed and not only expected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Slices of the sampling order that are summed before any of them is sorted.
-SLICES = 4096
+#: The sampling order is summed in slices, so many for each doubling of the rank, before any is sorted.
+SLICES = 1024
+#: Preferences are rounded to so many steps for each doubling.
+STEPS = 4
+#: The sampling order within a source; ties go by text, then id, and rows equal in both are alike.
+ORDER = ("rank", "tie", "row")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
@@ -46,25 +51,87 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
-def _draw(chosen: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The next documents of each source in order, up to the first that its gap has no room for.
+def _same_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("of_source"))
 
-    Documents longer than the gap are passed over.
+
+def _copies_per_liking(classes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
+    """Expected copies for each unit of preference: (of_source, liked, size) to (of_source, per_liking).
+
+    Documents stop at max_repeats copies.  The most preferred reach that first, and the rest of
+    the target goes to the others, so the expected words of a source are its target.
     """
-    fitting = (chosen.where(F.col("open") & ~F.col("drawn"))
-               .join(gaps, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-               .where(F.col("size") <= F.col("gap")))
+    falling = Window.partitionBy("of_source").orderBy(F.col("liked").desc())
+    earlier = falling.rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("target") - max_repeats * F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    shared = F.sum(F.col("size") * F.col("liked")).over(falling.rowsBetween(0, Window.unboundedFollowing))
+    return (classes.join(targets.select("source", "target"), _same_source())
+            .withColumn("level", F.try_divide(missing, shared))
+            .groupBy("of_source").agg(F.coalesce(F.max("level"), F.lit(0.0)).alias("per_liking")))
+
+
+def _narrowed(gaps: DataFrame, drawn: DataFrame) -> DataFrame:
+    """What each source still misses after a draw."""
+    used = drawn.groupBy("source").agg(F.sum("size").alias("used"))
+    return (gaps.join(used, _same_source(), "left")
+            .select("of_source", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")).checkpoint())
+
+
+def _first_draw(open_rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The documents of each source in order, up to the first that its gap has no room for."""
+    fitting = (open_rows.join(gaps, _same_source()).drop("of_source").where(F.col("size") <= F.col("gap")))
     earlier = Window.partitionBy("of_source").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (fitting.groupBy(F.col("source").alias("of_source"), F.col("slice").alias("of_slice"))
               .agg(F.sum("size").alias("room"))
               .withColumn("before", F.coalesce(F.sum("room").over(earlier), F.lit(0))).drop("room"))
-    inside = Window.partitionBy("source", "slice").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, 0)
-    return (fitting.join(slices, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
+    inside = Window.partitionBy("source", "slice").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    return (fitting.join(slices, _same_source() & (F.col("slice") == F.col("of_slice")))
             .where(F.col("before") < F.col("gap"))
             .withColumn("upto", F.col("before") + F.sum("size").over(inside))
             .where(F.col("upto") <= F.col("gap")).select("source", "row", "size"))
 
 
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through each source's rows in order and take those that the gap still has room for."""
+    source, left = object(), 0
+    for batch in batches:
+        fits = []
+        for of, gap, size in zip(*[batch.column(c).to_pylist() for c in ("source", "gap", "size")]):
+            if of != source:
+                source, left = of, gap
+            fits.append(size <= left)
+            left -= size if fits[-1] else 0
+        yield batch.select(["source", "row", "size"]).filter(pa.array(fits, pa.bool_()))
+
+
+def _second_draw(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The later documents that still fit, in order, once the first draw has met one that does not.
+
+    The gap of a source is then smaller than one document.  Of its documents with s words at most
+    gap / s can fit, and they are the first of that size, so only the slices that hold them are
+    gone through, as a sorted stream.
+    """
+    fitting = waiting.join(gaps, _same_source()).drop("of_source").where(F.col("size") <= F.col("gap"))
+    earlier = (Window.partitionBy("of_source", "of_size").orderBy("of_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    slices = (fitting.groupBy(F.col("source").alias("of_source"), F.col("size").alias("of_size"),
+                              F.col("slice").alias("of_slice")).agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows"))
+    return (fitting.join(slices, _same_source() & (F.col("size") == F.col("of_size"))
+                         & (F.col("slice") == F.col("of_slice")))
+            .where((F.col("before") + 1) * F.col("size") <= F.col("gap"))
+            .select("source", *ORDER, "size", "gap")
+            .repartition("source").sortWithinPartitions("source", *ORDER)
+            .mapInArrow(_fill, "source string, row long, size long"))
+
+
+def plain_text_share(text: Column) -> Column:
+    """Words over words and digits or symbols: near 1 for prose, low for tables, code and junk."""
+    words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
+    marks = F.coalesce(F.regexp_count(text, F.lit(r"[0-9#*$%&|<>{}=_@/\\]")), F.lit(0))
+    return (words + 1) / (words + marks + 1)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3,
                 preference: Column | None = None, seed: str = "mix", id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -72,59 +139,56 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
 
     Returns doc_id, size (words), source_size, target (of the source), copies and taken (words,
     repeats counted), one row for each input row.  preference, a positive number, makes
-    documents of a source more or less likely; by default they are equal.  The last place of a
+    documents of a source more or less likely in proportion; by default it is the share of plain
+    words in the text.  It is rounded to quarter powers of two.  The last place of a
     source goes to the document that fits best into the words still missing.  Null texts have no
     words and a null source is a source of its own.  Repeated rows count each.  The same rows
-    give the same mix on every run.  An empty table gives an empty result.
+    give the same mix on every run and in any order, whatever their ids.  An empty table gives an
+    empty result.
     """
-    liked = F.lit(1.0) if preference is None else preference.cast("double")
-    u = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    liked = plain_text_share(F.col(text_col)) if preference is None else preference.cast("double")
+    liked = F.coalesce(F.pow(F.lit(2.0), F.round(STEPS * F.log2(F.greatest(liked, F.lit(1e-9)))) / STEPS),
+                       F.lit(1.0))
+    u = (F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
     sized = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        liked.alias("liked"), u.alias("u")
+        liked.alias("liked"), u.alias("u"), F.xxhash64(F.col(text_col), F.col(id_col)).alias("tie")
     ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    sizes = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liked")).alias("liked_size"))
-    targets = (source_targets(sizes, weights, max_repeats)
-               .withColumn("per_liking", F.coalesce(F.try_divide("target", "liked_size"), F.lit(0.0)))
-               .withColumn("usual", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-               .withColumnRenamed("source", "of_source"))
-    expected = F.least(F.col("per_liking") * F.col("liked"), F.lit(float(max_repeats)))
-    ranked = (sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-              .withColumn("expected", expected)
+    classes = (sized.groupBy(F.col("source").alias("of_source"), "liked").agg(F.sum("size").alias("size"))
+               .checkpoint())
+    targets = source_targets(classes.groupBy(F.col("of_source").alias("source"))
+                             .agg(F.sum("size").alias("source_size")), weights, max_repeats).checkpoint()
+    levels = (_copies_per_liking(classes, targets, max_repeats)
+              .join(targets, _same_source()).drop("source").checkpoint())
+    rank = _odds(F.col("u")) / _odds(F.col("chance"))
+    ranked = (sized.join(levels, _same_source()).drop("of_source")
+              .withColumn("expected", F.least(F.col("per_liking") * F.col("liked"), F.lit(float(max_repeats))))
               .withColumn("whole", F.floor("expected"))
               .withColumn("chance", F.greatest(F.col("expected") - F.col("whole"), F.lit(1e-12)))
-              .withColumn("rank", _odds(F.col("u")) / _odds(F.col("chance")))
-              # Equal chances spread the documents of a source evenly over the slices.
-              .withColumn("even", F.col("rank") * _odds(
-                  F.greatest(F.col("usual") - F.floor("usual"), F.lit(1e-12))))
-              .withColumn("slice", F.floor(SLICES * F.col("even") / (1 + F.col("even"))))
-              .withColumn("open", (F.col("whole") < max_repeats) & (F.col("size") > 0)))
-
-    certain = ranked.groupBy("source").agg(
-        (F.first("target") - F.sum(F.col("whole") * F.col("size"))).alias("gap"))
-    chosen = ranked.select("doc_id", "source", "row", "size", "source_size", "target", "whole", "open",
-                           "rank", "slice", F.lit(False).alias("drawn")).checkpoint()
-    gaps = certain.withColumnRenamed("source", "of_source").checkpoint()
-    while True:
-        drawn = _draw(chosen, gaps).checkpoint()
-        if drawn.isEmpty():
-            break
-        used = drawn.groupBy("source").agg(F.sum("size").alias("used"))
-        gaps = (gaps.join(used, F.col("source").eqNullSafe(F.col("of_source")), "left")
-                .select("of_source", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")).checkpoint())
-        chosen = (chosen.join(drawn.select("row", F.lit(True).alias("now")), "row", "left")
-                  .withColumn("drawn", F.col("drawn") | F.col("now").isNotNull()).drop("now").checkpoint())
+              .withColumn("rank", rank)
+              .withColumn("slice", F.floor(SLICES * F.log2("rank")))
+              .withColumn("open", (F.col("whole") < max_repeats) & (F.col("size") > 0))
+              .select("doc_id", "source", "row", "tie", "size", "source_size", "target", "whole", "open",
+                      "rank", "slice")).checkpoint()
+    gaps = (ranked.groupBy(F.col("source").alias("of_source"))
+            .agg((F.first("target") - F.sum(F.col("whole") * F.col("size"))).alias("gap")).checkpoint())
+
+    waiting = ranked.where("open").select("source", *ORDER, "slice", "size")
+    first = _first_draw(waiting, gaps).checkpoint()
+    gaps = _narrowed(gaps, first)
+    second = _second_draw(waiting.join(first.select("row"), "row", "left_anti"), gaps).checkpoint()
+    gaps = _narrowed(gaps, second)
+    drawn = first.unionByName(second).select("row", F.lit(1).alias("drawn"))
+    chosen = ranked.join(drawn, "row", "left").checkpoint()
 
     misfit = F.abs(F.col("gap") - F.col("size"))
-    last = (chosen.where(F.col("open") & ~F.col("drawn"))
-            .join(gaps, F.col("source").eqNullSafe(F.col("of_source")))
-            .where(misfit < F.col("gap"))
-            .groupBy("source").agg(F.min(F.struct(misfit, F.col("rank"), F.col("row"))).alias("best"))
+    last = (chosen.where(F.col("open") & F.col("drawn").isNull())
+            .join(gaps, _same_source()).where(misfit < F.col("gap"))
+            .groupBy("source").agg(F.min(F.struct(misfit, *ORDER)).alias("best"))
             .select(F.col("best.row").alias("row"), F.lit(1).alias("fits")))
-    copies = F.col("whole") + F.when(F.col("drawn") | F.col("fits").isNotNull(), 1).otherwise(0)
+    copies = F.col("whole") + F.coalesce("drawn", "fits", F.lit(0))
     return (chosen.join(last, "row", "left")
             .select("doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"),
                     (copies * F.col("size")).cast("long").alias("taken")))

@@ -1,8 +1,11 @@
 """Shards and source mixes: totals, order, determinism and odd rows."""
 
+import math
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyard.llm.mixing import mix_sources
@@ -65,6 +68,71 @@ def test_a_long_document_does_not_end_the_mix(spark):
     assert len(taken) == 12 and all(abs(n - target) <= 10 for (_, target), n in taken.items())
 
 
+def _spark_hash(*values):
+    """Spark's xxhash64 of integers and texts."""
+    seed = 42
+    for v in values:
+        if v is not None:
+            seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v.to_bytes(8, "little"), seed)
+    return seed
+
+
+def _plain_mix(docs, likings, target):
+    """Copies of each document (id, text) of one source: whole copies, then one pass in Pareto order."""
+    size = [len(text.split()) for _, text in docs]
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        if sum(s * min(3, level * l) for s, l in zip(size, likings)) < target:
+            low = level
+        else:
+            high = level
+    expected = [min(3, high * l) for l in likings]
+    copies = [math.floor(e) for e in expected]
+    left = target - sum(c * s for c, s in zip(copies, size))
+
+    def rank(i):
+        u = (_spark_hash(*docs[i], "mix") % 2**40 + 0.5) / 2**40
+        chance = expected[i] - copies[i]
+        return u / (1 - u) / (chance / (1 - chance))
+    skipped = []
+    for i in sorted((i for i in range(len(docs)) if copies[i] < 3), key=rank):
+        if size[i] <= left:
+            copies[i] += 1
+            left -= size[i]
+        else:
+            skipped.append((abs(left - size[i]), rank(i), i))
+    if skipped and min(skipped)[0] < left:
+        copies[min(skipped)[2]] += 1
+    return copies
+
+
+def test_mix_equals_a_plain_pass_in_order(spark):
+    # Two made-up sources of texts with 1 to 90 words, sampled with unequal odds.
+    rng = random.Random(5)
+    rows = [(i, f"t{i} " + "w " * rng.choice([0, 1, 2, 5, 9, 40, 89]), "ab"[i % 3 == 0], 2.0 ** rng.randint(-2, 1))
+            for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liking double")
+    mixed = {r.doc_id: r for r in mix_sources(docs, (1, 3), preference=F.col("liking")).collect()}
+    seen = set()
+    for source in "ab":
+        own = [r for r in rows if r[2] == source]
+        copies = _plain_mix([r[:2] for r in own], [r[3] for r in own], mixed[own[0][0]].target)
+        assert [mixed[r[0]].copies for r in own] == copies
+        seen |= set(copies)
+    assert seen == {0, 1, 2, 3}
+
+
+def test_rows_without_ids_mix_alike_in_any_order(spark):
+    docs = spark.range(600).select(
+        F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("t"), F.col("id") % 200, F.repeat(
+            F.lit(" w"), (F.col("id") % 200 % 7).cast("int"))).alias("text"),
+        F.when(F.col("id") % 200 % 4 == 0, "a").otherwise("b").alias("source"))
+    first, again = (Counter(map(tuple, mix_sources(d).collect()))
+                    for d in (docs, docs.orderBy(F.xxhash64("text")).repartition(3)))
+    assert first == again
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"),
                                     F.when(F.col("id") < 2000, "a").otherwise("b").alias("source"))
