@@ -13,10 +13,12 @@ from tallyard.llm import (
     byte_bpe,
     language_id,
     language_model,
+    lexical_search,
     page_text,
     personal_data,
     quality_rules,
     simhash,
+    token_counts,
     vector_search,
 )
 from tallyard.llm.corpus_tables import read_corpus
@@ -80,3 +82,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings nearest to every hundredth one, by exact inner product."""
     vectors = vector_search.scaled(read_corpus(spark, data_dir, "embeddings"), scale=1024)
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether they fit a window of 512."""
+    return token_counts.count_tokens(read_corpus(spark, data_dir), limit=512)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), k=10)
