@@ -144,7 +144,8 @@ def near_words(words: DataFrame) -> DataFrame:
     crowded = (placed.where(F.col("part") == _MEMBER).groupBy("cell").agg(tiles.alias("tiles")).where("tiles > 1"))
     some_tile = F.pmod(F.xxhash64("word"), F.coalesce("tiles", F.lit(1))).cast("int")
     all_tiles = F.sequence(F.lit(0), F.coalesce("tiles", F.lit(1)) - 1)
-    dealt = (placed.join(crowded, "cell", "left")
+    # At most one row for every BLOCK words, so it is small beside them.
+    dealt = (placed.join(F.broadcast(crowded), "cell", "left")
              .select("cell", "part", "word", "n",
                      F.explode(F.when(F.col("part") == _MEMBER, F.array(some_tile)).otherwise(all_tiles))
                      .alias("tile")))
