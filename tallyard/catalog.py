@@ -568,6 +568,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_history(read_feed(spark, data_dir).unionByName(later))
 
 
+def customer_details_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored sale with its customer's name and country as they were on that day."""
+    star, later = read_star(spark, data_dir), read_table(spark, data_dir, "pet_feed_next")
+    return history.details_at_sale(star.fact, star.date, read_feed(spark, data_dir).unionByName(later))
+
+
 def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product the five others whose buyers overlap most with its own."""
     return recommend.also_bought(read_table(spark, data_dir, "fact_sales"))

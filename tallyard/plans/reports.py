@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -339,3 +340,8 @@ REPORTS: dict[str, ReportSpec] = {s.name: s for s in [
     ReportSpec("rating_sales_corr", rating_sales_buckets, ("rating_group",), "RatingSales",
                "rating_group"),
 ]}
+
+
+def report_tables(star: Star) -> dict[str, Callable[[], DataFrame]]:
+    """The published reports by name, each computed when it is called for."""
+    return {name: partial(spec.build, star) for name, spec in REPORTS.items()}

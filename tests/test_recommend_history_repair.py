@@ -12,7 +12,7 @@ from tallyard.sources.tables import read_star
 from tests.compare import assert_same_rows, duck_rows
 
 
-@pytest.mark.parametrize("name", ["also_bought", "customer_history"])
+@pytest.mark.parametrize("name", ["also_bought", "customer_history", "customer_details_at_sale"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
@@ -56,6 +56,24 @@ def test_customer_history_of_hand_made_lines(spark):
         (7, 3, "Ann", "Lee", "Peru", "b.csv", 3, None, None, True)]
 
 
+def test_details_of_hand_made_sales(spark):
+    # Made-up lines: two on one day, one without a date, one in a later file but of an earlier day.
+    lines = [("2", "7", "Ann", "Lee", "Peru", "3/5/2020", "a.csv"), ("10", "7", "Anna", None, "Peru", "03/05/2020", "a.csv"),
+             ("1", " 7 ", "Eve", "Lee", "Fiji", "2/1/2020", "b.csv"), ("3", "7", "No", "Day", "Fiji", "13/1/2020", "b.csv")]
+    feed = spark.createDataFrame(lines, "id string, sale_customer_id string, customer_first_name string, "
+                                 "customer_last_name string, customer_country string, sale_date string, src_file string")
+    dates = spark.sql("SELECT * FROM VALUES (1L, NULL), (2L, DATE'2020-01-31'), (3L, DATE'2020-02-01'), "
+                      "(4L, DATE'2020-03-04'), (5L, DATE'2020-03-05'), (6L, DATE'2020-03-05'), (7L, DATE'2021-01-01') "
+                      "t(date_id, full_date)")
+    sales = [(10 * d + k, 7, d) for d in range(1, 9) for k in range(2)] + [(1, None, 7), (2, 8, 7), (3, 7, None)]
+    fact = spark.createDataFrame([(t, c, 1, d, 1.0) for t, c, d in sales],
+                                 "transaction_id long, customer_id long, product_id long, date_id long, revenue double")
+    found = {r.transaction_id: (r.customer_first_name, r.customer_last_name) for r in
+             history.details_at_sale(fact, dates, feed).collect()}
+    by_day = {3: ("Eve", "Lee"), 4: ("Eve", "Lee"), **dict.fromkeys((5, 6, 7), ("Anna", None))}
+    assert found == {t: by_day.get(d, (None, None)) if c == 7 else (None, None) for t, c, d in sales}
+
+
 def test_repair_leaves_one_row_per_sale_and_is_repeatable(spark, sf0001):
     star = read_star(spark, sf0001)
     out = tempfile.mkdtemp(prefix="repair-")
