@@ -22,11 +22,13 @@ from tallyard.plans import (
     history,
     identity,
     incremental,
+    lasting_keys,
     profiling,
     recommend,
     repair,
     reports,
     segments,
+    totals,
     validation,
 )
 from tallyard.plans import star as star_plan
@@ -36,6 +38,7 @@ from tallyard.session import work_dir
 from tallyard.sinks import ddl, payloads
 from tallyard.sinks.publish import publish_reports as publish_all
 from tallyard.sinks.publish import side_table
+from tallyard.sinks.releases import Releases
 from tallyard.sinks.stores import Store, check_unique_keys, file_stores
 from tallyard.sources.tables import STAR_TABLES, read_feed, read_star, read_table, star_sql
 
@@ -550,6 +553,25 @@ def publish_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("rows") == F.col("expected")).alias("ok"))
 
 
+def update_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per product, customer, store, supplier and month after two deliveries, one offered twice."""
+    kept = Releases(spark, work_dir(spark, "totals"))
+    for name in ("pet_feed", "pet_feed_next", "pet_feed"):
+        if not totals.take_delivery(kept, read_table(spark, data_dir, name)):
+            log.info("%s is counted already", name)
+    return totals.read_totals(kept)
+
+
+def rebuilt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the stored stores and suppliers and of those that two rebuilds from the feed add."""
+    kept = Releases(spark, work_dir(spark, "keys"))
+    feed, later = read_feed(spark, data_dir), read_table(spark, data_dir, "pet_feed_next")
+    lasting_keys.start_keys(kept, read_table(spark, data_dir, "dim_store"), read_table(spark, data_dir, "dim_supplier"))
+    lasting_keys.rebuild_keys(kept, feed, "pet_feed")
+    lasting_keys.rebuild_keys(kept, feed.unionByName(later), "pet_feed_next")
+    return lasting_keys.read_keys(kept)
+
+
 # --- grouping and segments ----------------------------------------------------
 
 def store_phone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
