@@ -29,7 +29,7 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 def _symbols() -> np.ndarray:
     """For each code point its lower-case letter, or a blank."""
     return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else _BLANK
-                     for i in range(0x30000)], np.uint32)
+                     for i in range(0x34000)], np.uint32)   # no letters lie beyond
 
 
 def symbols_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +221,7 @@ def train(labelled: DataFrame, docs_per_language: int = 1500, check_docs: int =
     Each language is learned from about docs_per_language whole texts, drawn by a hash of their
     id, and its limit is set on about check_docs others.
     """
-    labelled = labelled.where("lang is not null and text is not null")
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     wanted = docs_per_language + check_docs
     shares = (labelled.groupBy("lang").count()
               .select("lang", (F.lit(float(wanted)) / F.col("count")).alias("share")))

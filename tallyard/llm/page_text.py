@@ -33,6 +33,10 @@ _FURNITURE = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disqus|footer|gdpr|menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|"
     r"respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
+#: Classes, ids and roles of comments and footers, which go however long they are.
+_NEVER = frozenset("comment comments comment-list comments-list comment-area comments-area comment-section "
+                   "comments-section contentinfo disqus disqus_thread footer page-footer replies respond "
+                   "site-footer".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
@@ -48,6 +52,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 class Element(NamedTuple):
     tag: str
     furniture: bool  # by its tag or names
+    never: bool      # comments, a footer or a form
     inside: bool     # another article or main element holds it
     parent: int      # the number of the element around it
     first: int       # its blocks of text, from first to before last
@@ -64,8 +69,8 @@ def parse(html: str) -> tuple[list[str], list[Element]]:
     blocks: list[str] = []
     elements: list[Element] = []
     text: list[str] = []
-    # An open element: tag, furniture, inside, first block, digests of what it holds so far, number.
-    stack: list[tuple[str, bool, bool, int, list[bytes], int]] = [("", False, False, 0, [], 0)]
+    # An open element: tag, furniture, inside, first block, digests of what it holds so far, number, never.
+    stack: list[tuple[str, bool, bool, int, list[bytes], int, bool]] = [("", False, False, 0, [], 0, False)]
     opened = 0
 
     def flush() -> None:
@@ -76,10 +81,11 @@ def parse(html: str) -> tuple[list[str], list[Element]]:
             text.clear()
 
     def close() -> None:
-        tag, furniture, inside, first, held, _ = stack.pop()
+        tag, furniture, inside, first, held, _, never = stack.pop()
         digest = xxhash.xxh64(tag)
         digest.update(b"".join(held))
-        elements.append(Element(tag, furniture, inside, stack[-1][5], first, len(blocks), digest.intdigest()))
+        elements.append(Element(tag, furniture, never, inside, stack[-1][5], first, len(blocks),
+                                digest.intdigest()))
         stack[-1][4].append(digest.digest())
 
     done = 0
@@ -106,7 +112,8 @@ def parse(html: str) -> tuple[list[str], list[Element]]:
         opened += 1
         stack.append((tag, tag in _NO_ARTICLE or tag == "header" and not (above[2] or above[0] in _ARTICLE)
                       or bool(names and tag not in ("html", "body") and _FURNITURE.search(names)),
-                      above[2] or above[0] in _ARTICLE, len(blocks), [], opened))
+                      above[2] or above[0] in _ARTICLE, len(blocks), [], opened,
+                      tag in ("footer", "form") or tag not in ("html", "body") and not _NEVER.isdisjoint(names.split())))
     text.append(html[done:])
     flush()
     while len(stack) > 1:
@@ -141,12 +148,12 @@ def main_text(html: str, template: Collection[int] = ()) -> str:
     upto = np.append(0, np.cumsum(sizes * keep))
     own, apart = keep.copy(), np.zeros(len(blocks), bool)
     for e in elements:
-        if e.furniture:
-            if 2 * (upto[e.last] - upto[e.first]) <= upto[-1]:
+        if e.furniture or e.never:
+            if e.never or 2 * (upto[e.last] - upto[e.first]) <= upto[-1]:
                 keep[e.first:e.last] = False
-            if e.tag in _NO_ARTICLE:
+            if e.never or e.tag in _NO_ARTICLE:
                 apart[e.first:e.last] = True
-    if upto[-1] and not keep.any():  # all of it calls itself furniture, in parts of less than half
+    if upto[-1] and not keep.any():  # all of it calls itself furniture
         keep = own
     within = np.zeros(len(blocks), bool)
     for e in articles:

@@ -49,3 +49,12 @@ def test_nothing_to_learn_from(no_docs, odd_docs):
     model = language_id.train(no_docs)
     assert {r.lang_pred for r in language_id.identify(odd_docs, model).collect()} == {"und"}
     assert language_id.identify(no_docs, model).count() == 0
+
+
+def test_clashing_columns_and_rare_letters(spark):
+    rng = random.Random(4)
+    rows = [(i, _text("xa yo".split()[i % 2], rng), "xa yo".split()[i % 2], 1.0, 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, share double, count long")
+    assert language_id.train(docs).languages == ["xa", "yo"]
+    letters, _ = language_id.symbols_of(["\U00031350\U000323AF"])
+    assert letters.tolist()[-2:] == [0x31350, 0x323AF]

@@ -65,3 +65,11 @@ def test_markup(html, text):
 def test_hostile_markup_takes_linear_time():
     for part in ('<a "', "<div>", "<", "<p>x", "<!--", "</div>", "<article>"):
         main_text(part * 20_000)
+
+
+@pytest.mark.parametrize("around", ["<section class='comments'>{}</section>", "<footer>{}</footer>",
+                                    "<form>{}</form>", "<div class='site-footer dark'>{}</div>"])
+def test_comments_and_footers_go_however_long_they_are(around):
+    page = "<body><article><p>A short story.</p>" + around.format("<p>made-up words of a reader</p>" * 30)
+    assert main_text(page + "</article></body>") == "A short story."
+    assert main_text(page.replace("<article>", "<div>") + "</div></body>") == "A short story."

@@ -1,6 +1,7 @@
 """The exact search against brute force."""
 
 import numpy as np
+import pytest
 
 from tallyard.llm.vector_search import nearest, scaled
 
@@ -30,3 +31,18 @@ def test_few_and_no_vectors(spark):
         (1, 1, 3, 0), (1, 2, 2, -524288), (2, 1, 3, 0), (2, 2, 1, -524288), (3, 1, 1, 0), (3, 2, 2, 0)}
     none = scaled(spark.createDataFrame([], SCHEMA))
     assert nearest(none, none).count() == 0
+
+
+def test_large_components_and_repeated_ids(spark):
+    rows = [(i, [70000.0 + 10000 * i, -3.5], "") for i in range(14)] + [(3, [1.0, 1.0], ""), (0, [70000.0, -3.5], "")]
+    vectors = scaled(spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string"))
+    found = nearest(vectors, vectors.where("vec_id = 0"), k=10).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == list(range(13, 3, -1))
+    assert max(r.score for r in found) == 70000 * 1024 * 200000 * 1024 + 3584 ** 2
+    huge = scaled(spark.createDataFrame([(i, [2e6 * i, 5e9, -5e9], "") for i in (1, 2, 3)], "vec_id long, embedding array<double>, x string"))
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        nearest(huge, huge).collect()
+    crossed = scaled(spark.createDataFrame([(1, [2.9e6, 1e7], ""), (2, [2.9e6, -9e5], ""), (3, [2.9e6, 0.0], "")],
+                                           "vec_id long, embedding array<double>, x string"))
+    found = {(r.query_id, r.vec_id): r.score for r in nearest(crossed, crossed).collect()}
+    assert found[2, 3] == (2_900_000 * 1024) ** 2 and found[1, 2] == 1024 ** 2 * (2_900_000 ** 2 - 9 * 10 ** 12)
