@@ -132,7 +132,7 @@ def sale_lines(feed: DataFrame) -> DataFrame:
         to_int("sale_customer_id").alias("customer_id"),
         to_id("sale_seller_id").alias("seller_id"),
         to_id("sale_product_id").alias("product_id"),
-        to_int("sale_quantity").alias("sale_quantity"),
+        to_id("sale_quantity").alias("sale_quantity"),
         to_decimal("sale_total_price", 10, 2).alias("sale_total_price"))
 
 
@@ -275,7 +275,7 @@ def conversion_failures(feed: DataFrame, only: str | None = None) -> DataFrame:
         ("product", "product_expiry_date", "product_expiry_date",
          mdy_date("product_expiry_date")),
         ("sale", "sale_date", "sale_date", mdy_date("sale_date")),
-        ("sale", "sale_quantity", "sale_quantity", to_int("sale_quantity")),
+        ("sale", "sale_quantity", "sale_quantity", to_id("sale_quantity")),
         ("sale", "sale_total_price", "sale_total_price", to_decimal("sale_total_price", 10, 2)),
     ]
     found = F.array(*[
