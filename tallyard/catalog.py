@@ -19,6 +19,9 @@ from tallyard.operators.keys import dense_number, first_per_key, insert_ignore
 from tallyard.plans import (
     analytics,
     checks,
+    delivery_profile,
+    dependencies,
+    forecast,
     history,
     identity,
     incremental,
@@ -34,7 +37,7 @@ from tallyard.plans import (
 from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
 from tallyard.sources.feed import type_feed
-from tallyard.session import work_dir
+from tallyard.session import checkpoint_dir, work_dir
 from tallyard.sinks import ddl, payloads
 from tallyard.sinks.publish import publish_reports as publish_all
 from tallyard.sinks.publish import side_table
@@ -160,6 +163,18 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_top_products(read_star(spark, data_dir))
 
 
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's unit sales for three months to come, tested on the last three.
+
+    The forecasts and each store's error in the tested months are written to a fresh work folder.
+    """
+    out, star = work_dir(spark, "forecast"), read_star(spark, data_dir)
+    forecast.sales_forecast(star.fact, star.date).write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    forecast.store_errors(forecasts).write.parquet(f"{out}/tested_errors")
+    return forecasts
+
+
 # --- profiling ----------------------------------------------------------------
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +217,20 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.preview(read_table(spark, data_dir, "fact_sales"), 20)
 
 
+def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of every column of the files in both deliveries, the second taken without reading the first."""
+    kept = Releases(spark, work_dir(spark, "profiles"))
+    for name in ("pet_feed", "pet_feed_next"):
+        delivery_profile.profile_delivery(kept, read_table(spark, data_dir, name))
+    return delivery_profile.read_profiles(kept)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns determine which others within the feed's customers, sellers, products, stores and suppliers."""
+    checkpoint_dir(spark)
+    return dependencies.column_dependencies(read_feed(spark, data_dir))
+
+
 # --- checks -------------------------------------------------------------------
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,19 +47,13 @@ def _same(columns: list[str]) -> Column:
     return cond
 
 
-def _parts(kept: Releases, table: str) -> DataFrame | None:
-    """What all deliveries so far have added to a table."""
-    folders = [f"{release.folder}/{table}" for release in kept.finished().values()]
-    return kept.spark.read.parquet(*folders) if folders else None
-
-
 def take_delivery(kept: Releases, delivery: DataFrame) -> bool:
     """Add the files of a delivery that are not yet counted; False when all of them are.
 
     Lines equal in src_file and id are copies and count once.  A file is delivered whole.
     """
     files = delivery.select("src_file").distinct()
-    counted = _parts(kept, "files")
+    counted = kept.read_all("files")
     if counted is not None:
         files = files.join(counted, "src_file", "left_anti")
     files = files.checkpoint()
@@ -69,7 +63,7 @@ def take_delivery(kept: Releases, delivery: DataFrame) -> bool:
              .select("src_file", "id", *GROUPINGS, "sale_date", "sale_total_price", "sale_quantity")
              .dropDuplicates(["src_file", "id"]))
     sums = _per_customer(lines).checkpoint()
-    seen = _parts(kept, "customers")
+    seen = kept.read_all("customers")
     fresh = sums.where("customer IS NOT NULL").select(*_GROUP, "customer")
     if seen is not None:
         fresh = fresh.alias("new").join(seen.alias("old"), _same([*_GROUP, "customer"]), "left_anti")
