@@ -302,11 +302,10 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh work folder, and the counts per rule are logged; the result lists
     every (line, broken rule) found in the written quarantine.
     """
-    out = work_dir(spark, "feed-validation")
-    counts = validation.validate_feed(read_feed(spark, data_dir), f"{out}/accepted",
-                                      f"{out}/quarantine").collect()
+    checked = validation.validate_feed(read_feed(spark, data_dir), work_dir(spark, "feed-validation"))
+    counts = validation.outcome_counts(checked).collect()
     log.info("feed lines by outcome: %s", {r.rule: r.lines for r in counts})
-    return validation.rule_breaks(spark.read.parquet(f"{out}/quarantine").drop("reasons"))
+    return validation.rule_breaks(checked.where("outcome = 'quarantined'"))
 
 
 # --- the star, built from the feed --------------------------------------------
@@ -517,11 +516,13 @@ def columnar_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_column_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trends as a wide-column table keyed by (year, month), written and read back."""
     store = _stores(spark)["wide_column"]
-    report = reports.monthly_trends(read_star(spark, data_dir))
+    # The report is small, and kept while its keys are checked and it is written.
+    report = reports.monthly_trends(read_star(spark, data_dir)).persist()
     # Nulls and repeats are checked before the table is truncated.
     check_unique_keys(report, ["year", "month"], "report_monthly_trends")
     rows = payloads.wide_column_rows(report, ["year", "month"])
     store.replace(rows, "report_monthly_trends", ["year", "month"])
+    report.unpersist()
     return store.read(spark, "report_monthly_trends")
 
 
@@ -529,8 +530,9 @@ def document_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top customers as documents with deterministic ids, written and read back."""
     store = _stores(spark)["document"]
     docs = payloads.documents(reports.top_customers(read_star(spark, data_dir)),
-                              reports.REPORTS["top_customers"].group)
+                              reports.REPORTS["top_customers"].group).persist()
     store.replace(docs, "report_top_customers", ["doc_id"])
+    docs.unpersist()
     return store.read(spark, "report_top_customers")
 
 
@@ -555,8 +557,9 @@ def key_value_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue as one JSON array under report:yearly_revenue, written and read back."""
     store = _stores(spark)["key_value"]
     entry = payloads.key_value_entry(reports.yearly_revenue(read_star(spark, data_dir)),
-                                     "report:yearly_revenue")
+                                     "report:yearly_revenue").persist()
     store.replace(entry, "report:yearly_revenue", ["key"])
+    entry.unpersist()
     return store.read(spark, "report:yearly_revenue")
 
 

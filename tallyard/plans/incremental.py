@@ -81,9 +81,10 @@ def load_files_incrementally(feed: DataFrame, state_dir: str,
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         for start in range(0, len(pending), step):
             names = pending[start:start + step]
-            batch = feed.where(F.col("src_file").isin(names))
-            # The three entity tables are independent: their inserts run side by side.
+            # Read once for the three entity tables, whose inserts are independent and run side by side.
+            batch = feed.where(F.col("src_file").isin(names)).persist()
             list(pool.map(lambda e: insert(batch, *e), ENTITIES))
+            batch.unpersist()
             spark.createDataFrame([(n,) for n in names], "src_file string") \
                 .write.mode("append").parquet(applied_path)
     return pending

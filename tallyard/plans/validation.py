@@ -83,27 +83,35 @@ def rule_breaks(feed: DataFrame) -> DataFrame:
     return found.select("src_file", "id", "r.rule", "r.value")
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted lines, quarantined lines with a ``reasons`` array of broken rules)."""
+def _with_reasons(feed: DataFrame) -> DataFrame:
+    """The lines with the rules that each of them breaks in ``reasons``."""
     reasons = F.filter(F.array(*[F.when(broken, F.lit(name))
                                  for name, broken, _ in _rule_checks()]),
                        lambda x: x.isNotNull())
-    tagged = feed.withColumn("reasons", reasons)
+    return feed.withColumn("reasons", reasons)
+
+
+def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted lines, quarantined lines with a ``reasons`` array of broken rules)."""
+    tagged = _with_reasons(feed)
     accepted = tagged.where(F.size("reasons") == 0).drop("reasons")
     quarantined = tagged.where(F.size("reasons") > 0)
     return accepted, quarantined
 
 
-def validate_feed(feed: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Write accepted and quarantined lines; return line counts per outcome and rule."""
-    accepted, quarantined = split_feed(feed)
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    spark = feed.sparkSession
-    back_ok = spark.read.parquet(accepted_path)
-    back_bad = spark.read.parquet(quarantine_path)
-    per_rule = back_bad.select(F.explode("reasons").alias("rule")).groupBy("rule") \
-        .agg(F.count(F.lit(1)).alias("lines"))
-    accepted_count = back_ok.agg(F.lit("accepted").alias("rule"),
-                                 F.count(F.lit(1)).alias("lines"))
-    return accepted_count.unionByName(per_rule)
+def validate_feed(feed: DataFrame, path: str) -> DataFrame:
+    """Write all lines in one pass, accepted and quarantined ones into folders of their own.
+
+    Returns the written lines with their ``reasons`` and ``outcome``; a filter on the outcome reads
+    only its folder.
+    """
+    outcome = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
+    checked = _with_reasons(feed).withColumn("outcome", outcome)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return feed.sparkSession.read.schema(checked.schema).parquet(path)
+
+
+def outcome_counts(checked: DataFrame) -> DataFrame:
+    """Written lines per broken rule, and those accepted; a line counts for every rule it breaks."""
+    rule = F.explode(F.when(F.col("outcome") == "accepted", F.array(F.lit("accepted"))).otherwise(F.col("reasons")))
+    return checked.select(rule.alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("lines"))

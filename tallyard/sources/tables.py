@@ -82,6 +82,9 @@ def register_star_views(star: Star) -> None:
 
 
 def star_sql(star: Star, statement: str) -> DataFrame:
-    """The result of a user's SELECT statement over the star, its tables addressed by their names."""
+    """The result of a user's query over the star, its tables addressed by their names.
+
+    The statement runs as a subquery, so one that would change or drop anything is a syntax error.
+    """
     register_star_views(star)
-    return star.fact.sparkSession.sql(statement)
+    return star.fact.sparkSession.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")

@@ -56,3 +56,15 @@ def test_type_failures(spark):
                    validation.type_failures(feed).collect())
     assert found == [("1", "store_state", "too_long"), ("2", "product_price", "bad_value"),
                      ("2", "sale_date", "bad_value"), ("2", "sale_total_price", "bad_value")]
+
+
+def test_written_outcomes_hold_every_line(spark, odd, tmp_path):
+    feed = spark.read.parquet(f"{odd}/pet_feed.parquet")
+    checked = validation.validate_feed(feed, str(tmp_path / "checked"))
+    accepted, quarantined = validation.split_feed(feed)
+    counts = {r.rule: r.lines for r in validation.outcome_counts(checked).collect()}
+    assert counts.pop("accepted") == accepted.count() == checked.where("outcome = 'accepted'").count()
+    assert sum(counts.values()) == validation.rule_breaks(feed).count()
+    assert checked.where("outcome = 'quarantined'").count() == quarantined.count()
+    nothing = validation.validate_feed(feed.limit(0), str(tmp_path / "nothing"))
+    assert nothing.columns == checked.columns and nothing.isEmpty()
