@@ -51,17 +51,18 @@ def _broken(held: DataFrame, rules: Sequence[Rule], parts: int = 1) -> dict[Rule
     """Lines that break each rule, counted for one part of the determining values in so many."""
     if not rules:
         return {}
-    listed = held.sparkSession.createDataFrame(list(rules), "entity string, first int, second int, dependent int")
+    listed = held.sparkSession.createDataFrame(
+        [(n, *rule) for n, rule in enumerate(rules)], "rule int, entity string, first int, second int, dependent int")
     first, second, dependent = (F.get("row", F.col(name)) for name in Rule._fields[1:])
     # The list of rules depends on the number of columns only, so it is small at any size of the data.
     values = (held.join(F.broadcast(listed), "entity")
-              .select(*Rule._fields, first.alias("a"), second.alias("b"), dependent.alias("c"), "lines"))
+              .select("rule", first.alias("a"), second.alias("b"), dependent.alias("c"), "lines"))
     if parts > 1:
         values = values.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == 0)
-    counts = (values.groupBy(*Rule._fields, "a", "b", "c").agg(F.sum("lines").alias("lines"))
-              .groupBy(*Rule._fields, "a", "b").agg((F.sum("lines") - F.max("lines")).alias("broken"))
-              .groupBy(*Rule._fields).agg(F.sum("broken").alias("broken")).collect())
-    return dict.fromkeys(rules, 0) | {Rule(*row[:-1]): row.broken for row in counts}
+    counts = (values.groupBy("rule", "a", "b", "c").agg(F.sum("lines").alias("lines"))
+              .groupBy("rule", "a", "b").agg((F.sum("lines") - F.max("lines")).alias("broken"))
+              .groupBy("rule").agg(F.sum("broken").alias("broken")).collect())
+    return dict.fromkeys(rules, 0) | {rules[row.rule]: row.broken for row in counts}
 
 
 def _holding(held: DataFrame, rules: Sequence[Rule], allowed: float) -> dict[Rule, int]:
