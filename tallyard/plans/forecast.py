@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,23 +42,27 @@ def _series(monthly: DataFrame, last: int) -> DataFrame:
             .select("store_id", units.alias("units")).select("*", before.alias("before")))
 
 
-def _expected(method: tuple[str, int], known: int, ahead: int) -> Column:
-    """Units so many months ahead, from the first `known` months of the series; never negative."""
+def _asked(series: DataFrame, known: Column) -> DataFrame:
+    """One row per store, number of `known` months and month `ahead`, with the `sold` units where they are there."""
+    return (series.select("*", known.alias("known")).select("*", F.explode(F.sequence(F.lit(1), F.lit(AHEAD))).alias("ahead"))
+            .withColumn("sold", F.get("units", F.col("known") + F.col("ahead") - 1)))
+
+
+def _expected(method: tuple[str, int]) -> Column:
+    """Units in the month `ahead`, from the first `known` months of the series; never negative."""
     kind, span = method
+    known, ahead = F.col("known"), F.col("ahead")
     if kind == "months":
-        total = F.get("before", F.lit(known)) - F.get("before", F.lit(known - span))
+        total = F.get("before", known) - F.get("before", known - span)
     else:
-        total = sum((F.get("units", F.lit(known + ahead - 1 - 12 * year)) for year in range(1, span + 1)), F.lit(0))
+        total = sum((F.get("units", known + ahead - 1 - 12 * year) for year in range(1, span + 1)), F.lit(0))
     return F.greatest(total / span, F.lit(0.0))
 
 
 def _best_method(series: DataFrame, known: int) -> tuple[str, int]:
     """The average with the least squared error over all stores in the last quarters of the known months."""
-    def error(method: tuple[str, int]) -> Column:
-        missed = [F.pow(F.get("units", F.lit(start + ahead - 1)) - _expected(method, start, ahead), 2)
-                  for start in range(known - AHEAD * COMPARED, known, AHEAD) for ahead in range(1, AHEAD + 1)]
-        return F.sum(sum(missed[1:], missed[0]))
-    errors = series.agg(*[error(m).alias(f"{m[0]}_{m[1]}") for m in METHODS]).first()
+    quarters = F.explode(F.sequence(F.lit(known - AHEAD * COMPARED), F.lit(known - AHEAD), F.lit(AHEAD)))
+    errors = _asked(series, quarters).agg(*[F.sum(F.pow(F.col("sold") - _expected(m), 2)) for m in METHODS]).first()
     return min(zip(errors, METHODS))[1]
 
 
@@ -71,15 +77,13 @@ def sales_forecast(fact: DataFrame, dates: DataFrame) -> DataFrame:
     if last is None:
         return fact.sparkSession.createDataFrame([], "store_id bigint, month date, units bigint, forecast double")
     series = _series(monthly, last).checkpoint()
-    rows = []
-    for known in (HISTORY - AHEAD, HISTORY):
-        method = _best_method(series, known)
-        for ahead in range(1, AHEAD + 1):
-            year, month = divmod(last - HISTORY + known + ahead, 12)
-            rows.append(F.struct(F.make_date(F.lit(year), F.lit(month + 1), F.lit(1)).alias("month"),
-                                 F.get("units", F.lit(known + ahead - 1)).alias("units"),
-                                 _expected(method, known, ahead).alias("forecast")))
-    return series.select("store_id", F.inline(F.array(*rows)))
+    start = F.lit(date(last // 12, last % 12 + 1, 1))
+    tested, coming = (
+        _asked(series, F.lit(known)).select(
+            "store_id", F.add_months(start, F.col("known") + F.col("ahead") - HISTORY).alias("month"),
+            F.col("sold").alias("units"), _expected(_best_method(series, known)).alias("forecast"))
+        for known in (HISTORY - AHEAD, HISTORY))
+    return tested.unionByName(coming)
 
 
 def store_errors(forecasts: DataFrame) -> DataFrame:
