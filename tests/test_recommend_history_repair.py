@@ -42,6 +42,20 @@ def test_also_bought_over_many_blocks_and_parts(spark, monkeypatch):
     assert recommend.also_bought(fact.limit(0)).count() == 0
 
 
+def test_purchases_of_few_products_are_not_dealt_to_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK", 2)
+    dealt = []
+    many = recommend._pairs_of_many
+    monkeypatch.setattr(recommend, "_pairs_of_many", lambda bought, blocks: dealt.append(
+        bought.select("customer_id").distinct().collect()) or many(bought, blocks))
+    # Ten blocks: only the customer with more than twenty products needs them.
+    rows = [(c, p) for c in range(6) for p in (c, c + 1, c + 2)] + [(9, p) for p in range(20)] + [(7, p) for p in range(21)]
+    fact = spark.createDataFrame(rows[:-1], "customer_id long, product_id long")
+    assert recommend.also_bought(fact).count() == 20 * 5 and dealt == [[]]
+    wider = spark.createDataFrame(rows + [(7, 21), (7, 22)], "customer_id long, product_id long")
+    assert recommend.also_bought(wider).count() == 23 * 5 and dealt[1:] == [[]]
+
+
 def test_customer_history_of_hand_made_lines(spark):
     # Made-up lines: a respelled country, a copy, a change across files and one back again.
     lines = [("1", " 7 ", "Ann", "Lee", "Peru", "a.csv"), ("2", "7", "ANN", "Lee", " peru ", "a.csv"),
