@@ -21,6 +21,9 @@ from tallyard.plans import star as star_plan
 from tallyard.plans import warehouse as wh
 from tallyard.sources.tables import Star
 
+#: Batches that the waiting files are dealt into at most.
+MAX_BATCHES = 8
+
 # Entity tables kept by the incremental load: (table, key, feed id column, declared columns).
 ENTITIES = [
     ("customer", "customer_id", "sale_customer_id", wh._customer_columns),
@@ -48,15 +51,17 @@ def _first_lines(batch: DataFrame, key: str, source: str, columns) -> DataFrame:
 
 def load_files_incrementally(feed: DataFrame, state_dir: str,
                              max_files: int | None = None,
-                             files_per_batch: int = 1) -> list[str]:
+                             files_per_batch: int | None = None) -> list[str]:
     """Apply unapplied feed files, in name order, to the entity tables in ``state_dir``.
 
     Each file inserts the ids it brings that the tables lack, with the
     attributes of the file's first line for that id, and is then recorded in
     ``<state_dir>/_applied``.  At most ``max_files`` files are applied per
-    call.  ``files_per_batch`` consecutive files may be applied as one batch:
-    an id still keeps its first delivered line, so the tables come out the
-    same, with far fewer jobs when deliveries are many small files.
+    call.  ``files_per_batch`` consecutive files are applied as one batch: an
+    id still keeps its first delivered line, so the tables come out the same.
+    Every batch compares its ids with all known ones, so by default many
+    waiting files are dealt into ``MAX_BATCHES`` batches, and few are applied
+    one by one.
     Returns the files applied by this call.
     """
     spark = feed.sparkSession
@@ -74,10 +79,11 @@ def load_files_incrementally(feed: DataFrame, state_dir: str,
         fresh = _first_lines(batch, key, source, columns)
         current = _read_or_none(spark, path)
         if current is not None:
-            fresh = fresh.join(current.select(key), key, "left_anti")
+            # All known ids, which grow with every delivery, are not to pass through the driver.
+            fresh = fresh.join(current.select(key).hint("merge"), key, "left_anti")
         fresh.write.mode("append").parquet(path)
 
-    step = max(1, files_per_batch)
+    step = max(1, files_per_batch or -(-len(pending) // MAX_BATCHES))
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         for start in range(0, len(pending), step):
             names = pending[start:start + step]

@@ -42,6 +42,19 @@ def test_stops_and_repeats_do_not_change_the_result(spark, sf0001):
     assert set(rows) == expected
 
 
+def test_many_waiting_files_are_dealt_into_few_batches(spark, sf0001):
+    # Made-up deliveries: the same lines split into twenty files.
+    feed = read_feed(spark, sf0001).withColumn("src_file", F.format_string("part_%02d.csv", F.col("id").cast("int") % 20))
+    state, single = tempfile.mkdtemp(prefix="inc-"), tempfile.mkdtemp(prefix="inc-")
+    assert len(incremental.load_files_incrementally(feed, state)) == 20
+    # The list of applied files is added to once per batch.
+    written = spark.read.parquet(f"{state}/_applied").select("src_file", F.input_file_name().alias("f")).collect()
+    batches = {r.f.rsplit("/", 1)[1].split("-", 2)[2].rsplit("-c", 1)[0] for r in written}
+    assert len(written) == 20 and len(batches) <= incremental.MAX_BATCHES
+    incremental.load_files_incrementally(feed, single, files_per_batch=20)
+    assert _customers(spark, state) == _customers(spark, single)
+
+
 def test_merge_numbers_new_members_after_the_highest_key(spark, sf0001):
     star = read_star(spark, sf0001)
     # Made-up delivery: feed lines moved to a store and a supplier the star has never seen.
