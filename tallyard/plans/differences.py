@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.joins import sent_if_few
+
 #: First bits of the hashed key that make up a range, level by level.
 LEVELS = (12, 26)
 
@@ -45,7 +47,7 @@ def load_differences(source: DataFrame, target: DataFrame, key: Sequence[str] =
     rows = _hashed(source, key, columns, True).unionByName(_hashed(target, key, columns, False))
     for bits in LEVELS:
         ranges = _differing(rows, bits).checkpoint()
-        rows = rows.join(ranges.withColumnRenamed("_range", f"_range{bits}"),
+        rows = rows.join(sent_if_few(ranges.withColumnRenamed("_range", f"_range{bits}")),
                          F.shiftrightunsigned("_place", 64 - bits) == F.col(f"_range{bits}"), "left_semi")
     values = [c for c in columns if c not in key]
     version = F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(values)])
