@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.sources.tables import FEED_COLUMNS
@@ -24,6 +24,9 @@ FEED_ENTITIES = {entity: [c for c in FEED_COLUMNS if c.startswith(f"{entity}_")
 #: Rules are tried on one part of their determining values in this many before they are counted in full.
 PARTS = 8
 
+#: Descriptions with the same determining values that one task takes together at most.
+GROUP = 100_000
+
 
 class Rule(NamedTuple):
     """Positions of the determining columns (twice the same for a single one) and of the dependent one."""
@@ -35,9 +38,12 @@ class Rule(NamedTuple):
 
 
 def _value(c: str) -> Column:
-    """Short text as it is and long text by its digest, which is longer than any text kept as it is."""
+    """A number for each text: values are only compared, and every rule would shuffle them again.
+
+    Among 20 million texts of a column, two get the same number once in about 90,000 cases.
+    """
     text = F.col(c).cast("string")
-    return F.when(F.length(text) <= 32, text).otherwise(F.sha2(text, 256))
+    return F.xxhash64(text, text.isNull())
 
 
 def _descriptions(lines: DataFrame, entities: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -56,11 +62,39 @@ def _broken(held: DataFrame, rules: Sequence[Rule], parts: int = 1) -> dict[Rule
     first, second, dependent = (F.get("row", F.col(name)) for name in Rule._fields[1:])
     # The list of rules depends on the number of columns only, so it is small at any size of the data.
     values = (held.join(F.broadcast(listed), "entity")
-              .select("rule", first.alias("a"), second.alias("b"), dependent.alias("c"), "lines"))
+              .select("rule", F.xxhash64(first, second).alias("determining"), dependent.alias("value"), "lines"))
     if parts > 1:
-        values = values.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == 0)
-    counts = (values.groupBy("rule", "a", "b", "c").agg(F.sum("lines").alias("lines"))
-              .groupBy("rule", "a", "b").agg((F.sum("lines") - F.max("lines")).alias("broken"))
+        values = values.where(F.pmod("determining", F.lit(parts)) == 0)
+    counts = (values.groupBy("rule", "determining", "value").agg(F.sum("lines").alias("lines"))
+              .groupBy("rule", "determining").agg((F.sum("lines") - F.max("lines")).alias("broken"))
+              .groupBy("rule").agg(F.sum("broken").alias("broken")).collect())
+    return dict.fromkeys(rules, 0) | {rules[row.rule]: row.broken for row in counts}
+
+
+def _by_determinant(held: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The descriptions once for each determinant of the rules, with a number for its values."""
+    determinants = sorted({rule[:3] for rule in rules})
+    listed = held.sparkSession.createDataFrame(determinants, "entity string, first int, second int")
+    return (held.join(F.broadcast(listed), "entity")
+            .withColumn("determining", F.xxhash64(F.get("row", F.col("first")), F.get("row", F.col("second")))))
+
+
+def _broken_in_groups(held: DataFrame, rules: Sequence[Rule]) -> dict[Rule, int]:
+    """The same as ``_broken``, where few descriptions share each determining value.
+
+    These are brought together once for all rules with that determinant.
+    """
+    if not rules:
+        return {}
+    group = ["entity", "first", "second", "determining"]
+    listed = held.sparkSession.createDataFrame(
+        [(n, *rule) for n, rule in enumerate(rules)], "rule int, entity string, first int, second int, dependent int")
+    # A description that is alone with its determining values breaks no rule.
+    together = (_by_determinant(held, rules).repartition(*group)
+                .withColumn("rows", F.count("*").over(Window.partitionBy(*group))).where("rows > 1"))
+    counts = (together.join(F.broadcast(listed), group[:3])
+              .groupBy(*group, "rule", F.get("row", F.col("dependent")).alias("value")).agg(F.sum("lines").alias("lines"))
+              .groupBy(*group, "rule").agg((F.sum("lines") - F.max("lines")).alias("broken"))
               .groupBy("rule").agg(F.sum("broken").alias("broken")).collect())
     return dict.fromkeys(rules, 0) | {rules[row.rule]: row.broken for row in counts}
 
@@ -72,7 +106,18 @@ def _holding(held: DataFrame, rules: Sequence[Rule], allowed: float) -> dict[Rul
     found out at a fraction of the cost.
     """
     hopeful = [rule for rule, broken in _broken(held, rules, PARTS).items() if broken <= allowed]
-    return {rule: broken for rule, broken in _broken(held, hopeful).items() if broken <= allowed}
+    if not hopeful:
+        return {}
+    determinant = ["entity", "first", "second"]
+    largest = {row[:3]: row.rows for row in
+               _by_determinant(held, hopeful).groupBy(*determinant, "determining").agg(F.count("*").alias("rows"))
+               .groupBy(*determinant).agg(F.max("rows").alias("rows")).collect()}
+    # Without descriptions there are no groups, and where each has a value of its own no line breaks a rule.
+    sizes = {rule: largest.get(rule[:3], 0) for rule in hopeful}
+    counted = ({rule: 0 for rule in hopeful if sizes[rule] <= 1}
+               | _broken_in_groups(held, [rule for rule in hopeful if 1 < sizes[rule] <= GROUP])
+               | _broken(held, [rule for rule in hopeful if sizes[rule] > GROUP]))
+    return {rule: counted[rule] for rule in hopeful if counted[rule] <= allowed}
 
 
 def column_dependencies(lines: DataFrame, entities: Mapping[str, Sequence[str]] = FEED_ENTITIES,

@@ -6,6 +6,7 @@ from statistics import median_low
 import pytest
 
 from tallyard import catalog
+from tallyard.plans import dependencies
 from tallyard.plans.delivery_profile import profile_delivery, read_profiles
 from tallyard.plans.dependencies import column_dependencies
 from tallyard.plans.statements import statement
@@ -37,6 +38,21 @@ def test_dependencies_of_a_hand_made_table(spark):
     assert sorted(map(tuple, nothing.collect())) == [("person", "key", "name", 0), ("person", "name", "key", 0)]
 
 
+@pytest.mark.parametrize("group", [1, 2, 100])
+def test_dependencies_with_groups_of_any_size(spark, sf0001, monkeypatch, group):
+    monkeypatch.setattr(dependencies, "GROUP", group)
+    counted = []
+    plain = dependencies._broken
+    monkeypatch.setattr(dependencies, "_broken", lambda held, rules, parts=1: counted.append(
+        (parts, len(rules))) or plain(held, rules, parts))
+    found = catalog.column_dependencies(spark, sf0001).collect()
+    _, expected = duck_rows(sf0001, statement("column_dependencies"))
+    assert_same_rows([tuple(r) for r in found], expected)
+    # Small groups are brought together once for all rules, and not once for each.
+    in_full = sum(rules for parts, rules in counted if parts == 1)
+    assert in_full < sum(rules for parts, rules in counted if parts > 1) / (4 if group == 100 else 1)
+
+
 def _check_profile(profiles, lines):
     """Compare profiles with counts over all values, within the errors that sketches may make."""
     files = sorted({r.src_file for r in lines})
