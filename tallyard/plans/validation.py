@@ -107,7 +107,14 @@ def validate_feed(feed: DataFrame, path: str) -> DataFrame:
     """
     outcome = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
     checked = _with_reasons(feed).withColumn("outcome", outcome)
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    conf, writers = feed.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    # With both folders open at once, a task needn't hold and sort all its lines by outcome first.
+    conf.set(writers, "2")
+    try:
+        checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    finally:
+        conf.set(writers, before)
     return feed.sparkSession.read.schema(checked.schema).parquet(path)
 
 

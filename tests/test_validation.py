@@ -1,5 +1,7 @@
 """Type failures and loading rules on hand-made feed lines."""
 
+from pyspark.sql import DataFrameWriter
+
 from tallyard.plans import validation
 from tallyard.sources.tables import LANDED_COLUMNS
 
@@ -68,3 +70,14 @@ def test_written_outcomes_hold_every_line(spark, odd, tmp_path):
     assert checked.where("outcome = 'quarantined'").count() == quarantined.count()
     nothing = validation.validate_feed(feed.limit(0), str(tmp_path / "nothing"))
     assert nothing.columns == checked.columns and nothing.isEmpty()
+
+
+def test_lines_are_written_without_sorting_them(spark, odd, tmp_path, monkeypatch):
+    # Both folders are written at once, so no task holds all its lines to sort them by outcome.
+    writers, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(writers)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: seen.append(spark.conf.get(writers)) or write(*a, **k))
+    feed = spark.read.parquet(f"{odd}/pet_feed.parquet")
+    assert validation.validate_feed(feed, str(tmp_path / "checked")).count() == feed.count()
+    assert seen == ["2"] and spark.conf.get(writers) == before
