@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyard.functions.parse import is_digits, to_long
+from tallyard.operators.joins import sent_if_few
 from tallyard.sinks.releases import Releases
 from tallyard.sources.tables import FEED_COLUMNS
 
@@ -29,8 +30,8 @@ def _line_customer() -> Column:
 
 
 def _requested(rows: DataFrame, requests: DataFrame, key: Column, name: str) -> DataFrame:
-    """The rows with a column that tells whether their key is among the requests."""
-    asked = requests.select(requests[0].alias(f"_{name}"), F.lit(True).alias(name)).distinct()
+    """The rows with a column that tells whether their key is among the requests, which are distinct."""
+    asked = sent_if_few(requests.select(requests[0].alias(f"_{name}"), F.lit(True).alias(name)))
     return (rows.withColumn("_key", key).join(asked, F.col("_key") == F.col(f"_{name}"), "left")
             .drop("_key", f"_{name}").withColumn(name, F.coalesce(name, F.lit(False))))
 
@@ -55,6 +56,7 @@ def erase_customers(kept: Releases, feeds: Mapping[str, DataFrame], customers: D
     loses the rows of the requested ids, and their sales keep everything but the id.  Running it
     again on the result changes nothing.  Returns the number of rows changed in each table.
     """
+    requests = requests.select("customer_id").distinct().checkpoint()
     emails = _emails(feeds, requests).checkpoint()
     seen = {name: Observation() for name in (*feeds, "dim_customer", "fact_sales")}
 

@@ -1,5 +1,8 @@
 """Erasure of hand-made customers from the feed and the star."""
 
+from pyspark.sql import functions as F
+
+from tallyard.plans import erasure
 from tallyard.plans.erasure import PERSONAL, erase_customers
 from tallyard.sinks.releases import Releases
 from tallyard.sources.tables import LANDED_COLUMNS
@@ -30,3 +33,14 @@ def test_erased_tables_and_a_second_run(spark, tmp_path):
     assert kept.read("dim_customer").collect() == [(8, "Bob")]
     assert set(erase_customers(kept, {"feed": kept.read("feed")}, kept.read("dim_customer"), kept.read("fact_sales"),
                                requests).values()) == {0}
+
+
+def test_few_requests_leave_the_lines_where_they_are(spark, capsys):
+    requests = spark.range(3).select(F.col("id").alias("customer_id")).checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the requests came from large tables
+    try:
+        erasure._requested(spark.range(10), requests, F.col("id"), "asked").explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
