@@ -45,5 +45,5 @@ def keep_first_lines(stream: DataFrame, kept: Releases, checkpoint: str, trigger
             kept.publish({"first_lines": lambda: found})
         found.unpersist()
 
-    return run_stream(stream.sparkSession, stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint),
-                      trigger)
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    return run_stream(stream.sparkSession, writer, trigger)
