@@ -19,31 +19,33 @@ ENTITIES = ("customer", "seller", "product")
 _KEY, _FIRST = ["entity", "entity_id"], ["first_file", "first_line"]
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """entity, entity_id, first_file and first_line of some feed lines; ids that are no digits are skipped."""
+def _entity_lines(lines: DataFrame) -> DataFrame:
+    """entity, entity_id, first_file and first_line of every feed line; ids that are no digits are skipped."""
     ids = [F.struct(F.lit(e).alias("entity"),
                     F.when(is_digits(f"sale_{e}_id"), to_long(f"sale_{e}_id")).alias("entity_id")) for e in ENTITIES]
-    return _earliest(lines.select(F.inline(F.array(*ids)), F.col("src_file").alias("first_file"),
-                                  to_long("id").alias("first_line")).where("entity_id IS NOT NULL"))
+    return lines.select(F.inline(F.array(*ids)), F.col("src_file").alias("first_file"),
+                        to_long("id").alias("first_line")).where("entity_id IS NOT NULL")
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEY).agg(F.min(F.struct(*_FIRST)).alias("first")).select(*_KEY, "first.*")
+    """The first of the rows of every entity, and whether it differs from the one that is `known`."""
+    first, known = F.min(F.struct(*_FIRST)), F.min("known")
+    return (rows.groupBy(*_KEY).agg(first.alias("first"), (known.isNull() | (first < known)).alias("changed"))
+            .select(*_KEY, "first.*", "changed"))
 
 
 def keep_first_lines(stream: DataFrame, kept: Releases, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the table `first_lines` in a place of releases right for the files that have arrived."""
     def take(batch: DataFrame, _: int) -> None:
-        found = first_lines(batch).persist()
+        rows = _entity_lines(batch).withColumn("known", F.lit(None).cast("struct<first_file:string,first_line:bigint>"))
         if kept.finished():
-            stored = kept.read("first_lines")
-            changes = found.join(stored.select(*_KEY, F.struct(*_FIRST).alias("known")), _KEY, "left").where(
-                F.col("known").isNull() | (F.struct(*_FIRST) < F.col("known")))
-            if not changes.isEmpty():
-                kept.publish({"first_lines": lambda: _earliest(stored.unionByName(found))})
-        else:
-            kept.publish({"first_lines": lambda: found})
+            rows = rows.unionByName(kept.read("first_lines").withColumn("known", F.struct(*_FIRST)))
+        found = _earliest(rows).persist()
+        if not kept.finished() or not found.where("changed").isEmpty():
+            kept.publish({"first_lines": lambda: found.drop("changed")})
         found.unpersist()
 
-    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    # A batch hands over every column of its stream, so those that aren't needed are left out before.
+    needed = stream.select("src_file", "id", *[f"sale_{e}_id" for e in ENTITIES])
+    writer = needed.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     return run_stream(stream.sparkSession, writer, trigger)
